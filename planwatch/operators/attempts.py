@@ -18,7 +18,9 @@ from planwatch.functions.labels import seconds_between
 from planwatch.functions.status import is_status, mask_open_end
 from planwatch.sources.run_log import RunLog, scan_runs
 
-_BY_INSTANCE = Window.partitionBy("instance_id")
+
+def _by_instance():
+    return Window.partitionBy("instance_id")
 
 
 def clock(as_of: str | dt.datetime | Column) -> Column:
@@ -38,12 +40,13 @@ def attempt_rows(log: RunLog) -> DataFrame:
     number, listed last so that Spark can plan a per-group limit for it.
     """
     runs = scan_runs(log)
+    w = _by_instance()
     return runs.select(
         "*",
-        F.min("started_at").over(_BY_INSTANCE).alias("first_started_at"),
-        F.max("attempt").over(_BY_INSTANCE).alias("last_attempt"),
-        F.sum("duration_s").over(_BY_INSTANCE).alias("total_s"),
-        (F.row_number().over(_BY_INSTANCE.orderBy(F.col("attempt").desc_nulls_first())) == 1).alias("is_latest"),
+        F.min("started_at").over(w).alias("first_started_at"),
+        F.max("attempt").over(w).alias("last_attempt"),
+        F.sum("duration_s").over(w).alias("total_s"),
+        (F.row_number().over(w.orderBy(F.col("attempt").desc_nulls_first())) == 1).alias("is_latest"),
     )
 
 
