@@ -154,7 +154,9 @@ def plan_duration_change(log: RunLog, as_of) -> DataFrame:
         & F.col("plan_name").isNotNull()
         & F.col("context").isNotNull()
     )
-    w = Window.partitionBy("plan_name", "context").orderBy("first_started_at", "instance_id")
+    w = Window.partitionBy("plan_name", "context").orderBy(
+        F.col("first_started_at").asc_nulls_last(), F.col("instance_id").asc_nulls_last()
+    )
     rows = done.select(
         "instance_id",
         "plan_name",
