@@ -37,10 +37,18 @@ def step_sessions(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
     as stored.  ``instances`` (a frame with ``instance_id``) restricts the links
     to those instances before the join with sessions.
     """
-    links = scan_step_logs(log).filter(F.col("session_id").isNotNull())
-    if instances is not None:
-        links = links.join(instances.select("instance_id").distinct(), "instance_id", "left_semi")
-    sessions = scan_sessions(log).withColumnRenamed("status", "session_status")
+    if instances is None:
+        links = scan_step_logs(log).filter(F.col("session_id").isNotNull())
+        sessions = scan_sessions(log)
+    else:
+        # Narrow both tables to the chosen instances before removing copies,
+        # so the shuffles carry only the rows the caller needs.
+        raw_links = log.step_logs.filter(F.col("session_id").isNotNull()).join(
+            instances.select("instance_id"), "instance_id", "left_semi"
+        )
+        links = raw_links.dropDuplicates()
+        sessions = log.sessions.join(raw_links.select("session_id"), "session_id", "left_semi").dropDuplicates()
+    sessions = sessions.withColumnRenamed("status", "session_status")
     return links.withColumnRenamed("status", "step_status").join(sessions, "session_id").select(
         *STEP_SESSION_COLUMNS
     )

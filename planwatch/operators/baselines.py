@@ -97,20 +97,23 @@ def _mean_over_pairs(grouped) -> DataFrame:
     )
 
 
-def running_baseline(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
-    """Per (instance, job name) of running sessions: mean historical seconds over all pairs."""
-    links = step_sessions(log, instances=instances).filter(F.col("session_status") == "R")
-    paired = attach_history(links, log)
+def running_baseline(log: RunLog, links: DataFrame | None = None) -> DataFrame:
+    """Per (instance, job name) of running sessions: mean historical seconds over all pairs.
+
+    ``links`` are ``step_sessions`` rows to use (all of the log by default).
+    """
+    links = step_sessions(log) if links is None else links
+    paired = attach_history(links.filter(F.col("session_status") == "R"), log)
     return _mean_over_pairs(paired.groupBy("instance_id", "session_name"))
 
 
-def running_expectation(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
+def running_expectation(log: RunLog, links: DataFrame | None = None) -> DataFrame:
     """Per instance, the running job with the longest historical mean, in minutes.
 
     A mean that is NULL (history without durations) ranks first; ties go to
     the smaller name.
     """
-    means = running_baseline(log, instances)
+    means = running_baseline(log, links)
     w = Window.partitionBy("instance_id").orderBy(F.col("mean_s").desc_nulls_first(), F.col("session_name").asc())
     top = means.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == 1)
     return top.select(
@@ -121,10 +124,10 @@ def running_expectation(log: RunLog, instances: DataFrame | None = None) -> Data
     )
 
 
-def step_baseline(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
+def step_baseline(log: RunLog, links: DataFrame | None = None) -> DataFrame:
     """Per (instance, job name, session status) of done or running sessions: mean historical minutes."""
-    links = step_sessions(log, instances=instances).filter(F.col("session_status").isin("D", "R"))
-    paired = attach_history(links, log)
+    links = step_sessions(log) if links is None else links
+    paired = attach_history(links.filter(F.col("session_status").isin("D", "R")), log)
     means = _mean_over_pairs(paired.groupBy("instance_id", "session_name", "session_status"))
     return means.select(
         "instance_id",
@@ -135,8 +138,9 @@ def step_baseline(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
     )
 
 
-def step_minutes(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
+def step_minutes(log: RunLog, links: DataFrame | None = None) -> DataFrame:
     """Rounded minutes of completed sessions per instance step, one row per distinct duration."""
-    done = step_sessions(log, instances=instances).filter(F.col("session_status") == "D")
+    links = step_sessions(log) if links is None else links
+    done = links.filter(F.col("session_status") == "D")
     distinct = done.select("instance_id", "step_id", "session_name", "duration_s").distinct()
     return distinct.withColumn("step_min", round_half_up(F.col("duration_s") / F.lit(60.0)))

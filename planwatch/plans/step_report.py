@@ -8,8 +8,10 @@ name exactly (no match drops the step).  Duplicates are then removed over 15
 columns and 8 are shown, so a job with both done and running sessions shows
 twice.
 
-Plan: fold attempts → select the day's instances → semi-join restricts links
-to them → joins on (instance, step) → one distinct → sort.
+Plan: fold attempts → select the day's instances and store them → store their
+step links (narrowed by semi-joins before copies are removed) → timed
+sessions, completed minutes and baselines all read those links → joins on
+(instance, step) → one distinct → sort.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from planwatch.operators.attempts import instance_summary
 from planwatch.operators.baselines import step_baseline, step_minutes
 from planwatch.operators.selection import filter_scope, slow_steps, started_on
 from planwatch.operators.steps import instance_steps
+from planwatch.scratch import cut_lineage
 from planwatch.sources.run_log import RunLog
 
 REPORT_COLUMNS = [
@@ -59,20 +62,25 @@ _DISTINCT_COLUMNS = [
 ]
 
 
-def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None) -> DataFrame:
-    """Distinct report rows (with ids and a sortable start) for the instances in ``chosen``."""
+def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None,
+              every_instance: bool = False) -> DataFrame:
+    """Distinct report rows (with ids and a sortable start) for the instances in ``chosen``.
+
+    ``every_instance`` says that ``chosen`` holds all instances, so links need
+    no narrowing to them.
+    """
     inst = chosen.select("instance_id", "context", "plan_name", "first_started_at", "ended_at", "status")
-    ids = inst.select("instance_id")
     steps = filter_scope(instance_steps(log), plans=plans).select(
         "instance_id", "plan_id", F.col("plan_name").alias("instance_plan_name"), "step_id", "step_name", "step_type"
     )
-    timed = (
-        step_sessions(log, instances=ids)
-        .filter(F.col("duration_s").isNotNull())
-        .select("instance_id", "step_id", "began_at", "duration_s")
-    )
-    minutes = step_minutes(log, instances=ids).select("instance_id", "step_id", "step_min")
-    baseline = step_baseline(log, instances=ids).select(
+    if every_instance:
+        links = cut_lineage(step_sessions(log))
+    else:
+        inst = cut_lineage(inst)
+        links = cut_lineage(step_sessions(log, instances=inst))
+    timed = links.filter(F.col("duration_s").isNotNull()).select("instance_id", "step_id", "began_at", "duration_s")
+    minutes = step_minutes(log, links).select("instance_id", "step_id", "step_min")
+    baseline = step_baseline(log, links).select(
         "instance_id",
         F.col("session_name").alias("step_name"),
         F.col("session_status").alias("baseline_status"),
@@ -102,7 +110,7 @@ def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None
         "baseline_min",
         floor_minute("began_at").alias("step_start_minute"),
     )
-    return shaped.distinct()
+    return shaped.dropDuplicates(_DISTINCT_COLUMNS)
 
 
 def sort_steps(rows: DataFrame, compat: bool = False) -> DataFrame:
@@ -132,5 +140,5 @@ def slow_step_report(log: RunLog, as_of, contexts: Iterable[str] | None = None,
 
 def step_history_report(log: RunLog, as_of) -> DataFrame:
     """The step report over every context, plan and day, with instance and step ids."""
-    rows = step_rows(log, instance_summary(log, as_of))
+    rows = step_rows(log, instance_summary(log, as_of), every_instance=True)
     return rows.select("instance_id", "step_id", *REPORT_COLUMNS)

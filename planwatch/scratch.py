@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -43,3 +43,14 @@ def table_path(spark: SparkSession, name: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh location that no earlier run used."""
     return f"{checkpoint_root(spark)}/planwatch/runs/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the checkpoint folder and returns it with a short lineage.
+
+    Used where a small intermediate result feeds several branches of one
+    report: the branches then read the stored rows instead of recomputing
+    them, and a lost executor re-reads them rather than replaying the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,12 +5,10 @@
 database stores no empty strings), while status codes keep their blanks and
 case, since reports distinguish ``'D'`` from ``'D '``.
 
-Repeated rows are removed per table with the key the log guarantees: copies of
-a run share ``(instance_id, attempt)`` and copies of a session share
-``session_id``.  Deduplicating on that key keeps Spark's map-side partial
-aggregation, so even a key holding a large share of all rows collapses before
-the shuffle, and leaves ``sessions`` hash-partitioned by the key it is joined
-on.
+Repeated rows are removed as whole rows.  Spark plans that as a hash
+aggregate with a map-side partial step, so even a group of copies holding a
+large share of all rows collapses inside each input partition before the
+shuffle; it relies on no key being unique.
 """
 
 from __future__ import annotations
@@ -111,13 +109,13 @@ def log_from_frames(
 
 
 def scan_runs(log: RunLog) -> DataFrame:
-    """Attempts, identical copies once (copies share instance and attempt)."""
-    return log.runs.dropDuplicates(["instance_id", "attempt"])
+    """Attempts, identical copies once."""
+    return log.runs.dropDuplicates()
 
 
 def scan_sessions(log: RunLog) -> DataFrame:
-    """Sessions, identical copies once (copies share the session id)."""
-    return log.sessions.dropDuplicates(["session_id"])
+    """Sessions, identical copies once."""
+    return log.sessions.dropDuplicates()
 
 
 def scan_step_logs(log: RunLog) -> DataFrame:
