@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from planwatch import scratch
 from planwatch.operators import activity, attempts, audit, baselines, history, selection, sketches, steps
 from planwatch.plans import board as board_plan
+from planwatch.plans import board_history
 from planwatch.plans import digest as digest_plan
 from planwatch.plans import step_report as step_plan
 from planwatch.sources import sinks
 from planwatch.sources.loader import load_run_log as load_log_tables
 from planwatch.sources.run_log import open_run_log
+from planwatch.streaming import board as board_streaming
+from planwatch.streaming import ingest, links, tallies
 
 # The moment the exported run log ends; reports are as of this clock by default.
 REPORT_CLOCK = "2025-12-01 06:00:00"
@@ -301,3 +304,50 @@ def daily_distinct_jobs(spark: SparkSession, source: str) -> DataFrame:
 
 def robust_job_baseline(spark: SparkSession, source: str) -> DataFrame:
     return sketches.robust_job_baseline(_log(spark, source))
+
+
+# -- merges and streams ------------------------------------------------------------------------
+# Streaming jobs drain the exports present in ``source`` (files named
+# ``<table>*.parquet``) and stop; their folders are fresh per run.
+
+
+BOARD_HISTORY_START = "2025-11-30 06:00:00"
+
+
+def board_history_merge(spark: SparkSession, source: str, clocks=None, target: str | None = None) -> DataFrame:
+    """Upserts the hourly boards of the day before ``REPORT_CLOCK`` into one table keyed by instance."""
+    clocks = clocks or board_history.hourly_clocks(BOARD_HISTORY_START, REPORT_CLOCK)
+    target = target or scratch.run_path(spark, "board_history")
+    return board_history.board_history_merge(_log(spark, source), clocks, target)
+
+
+def session_ingest_stream(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch.run_path(spark, "session_ingest")
+    ingest.session_ingest_stream(spark, source, f"{work}/sessions", f"{work}/checkpoint").awaitTermination()
+    return ingest.read_ingested(spark, f"{work}/sessions")
+
+
+def running_sessions_stream(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch.run_path(spark, "running_sessions_stream")
+    for query in links.running_sessions_stream(spark, source, f"{work}/result", work):
+        query.awaitTermination()
+    return links.read_running_sessions(spark, f"{work}/result")
+
+
+def failure_alert_stream(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch.run_path(spark, "failure_alert_stream")
+    for query in links.failure_alert_stream(spark, source, f"{work}/result", work):
+        query.awaitTermination()
+    return links.read_failure_alerts(spark, f"{work}/result")
+
+
+def done_attempts_stream(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch.run_path(spark, "done_attempts_stream")
+    tallies.done_attempts_stream(spark, source, f"{work}/result", work).awaitTermination()
+    return tallies.read_tallies(spark, f"{work}/result")
+
+
+def board_stream(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
+    work = scratch.run_path(spark, "board_stream")
+    board_streaming.board_stream(spark, source, f"{work}/board", work, as_of).awaitTermination()
+    return board_plan.sort_board(sinks.read_target(spark, f"{work}/board"))

@@ -66,10 +66,14 @@ def live_elapsed(status: Column, last_attempt: Column, first_started_at: Column,
     )
 
 
-def instance_summary(log: RunLog, as_of) -> DataFrame:
-    """One row per instance: its latest attempt, first start, totals and live elapsed time."""
+def latest_attempts(log: RunLog) -> DataFrame:
+    """The latest attempt row of each instance with its instance-wide columns (no clock needed)."""
+    return attempt_rows(log).filter("is_latest")
+
+
+def summarize(latest: DataFrame, as_of) -> DataFrame:
+    """Instance summaries at ``as_of`` from ``latest_attempts`` rows."""
     now = clock(as_of)
-    latest = attempt_rows(log).filter("is_latest")
     return latest.select(
         "instance_id",
         "context",
@@ -88,6 +92,11 @@ def instance_summary(log: RunLog, as_of) -> DataFrame:
     )
 
 
+def instance_summary(log: RunLog, as_of) -> DataFrame:
+    """One row per instance: its latest attempt, first start, totals and live elapsed time."""
+    return summarize(latest_attempts(log), as_of)
+
+
 def restart_time(log: RunLog) -> DataFrame:
     """Start of each instance's latest attempt."""
     return (

@@ -69,7 +69,7 @@ def job_history_stats(log: RunLog) -> DataFrame:
     )
 
 
-def _history(log: RunLog) -> DataFrame:
+def job_history(log: RunLog) -> DataFrame:
     """Completed-session history reduced per (name, context); NULL context matches nothing."""
     return (
         job_history_stats(log)
@@ -83,9 +83,13 @@ def _history(log: RunLog) -> DataFrame:
     )
 
 
-def attach_history(links: DataFrame, log: RunLog) -> DataFrame:
-    """Adds the history sum and timed count of each link's job; links without history drop out."""
-    return links.join(_history(log), ["session_name", "context"])
+def attach_history(links: DataFrame, log: RunLog, history: DataFrame | None = None) -> DataFrame:
+    """Adds the history sum and timed count of each link's job; links without history drop out.
+
+    ``history`` is a precomputed ``job_history`` to reuse across reports.
+    """
+    history = job_history(log) if history is None else history
+    return links.join(history, ["session_name", "context"])
 
 
 def _mean_over_pairs(grouped) -> DataFrame:
@@ -97,23 +101,23 @@ def _mean_over_pairs(grouped) -> DataFrame:
     )
 
 
-def running_baseline(log: RunLog, links: DataFrame | None = None) -> DataFrame:
+def running_baseline(log: RunLog, links: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
     """Per (instance, job name) of running sessions: mean historical seconds over all pairs.
 
     ``links`` are ``step_sessions`` rows to use (all of the log by default).
     """
     links = step_sessions(log) if links is None else links
-    paired = attach_history(links.filter(F.col("session_status") == "R"), log)
+    paired = attach_history(links.filter(F.col("session_status") == "R"), log, history)
     return _mean_over_pairs(paired.groupBy("instance_id", "session_name"))
 
 
-def running_expectation(log: RunLog, links: DataFrame | None = None) -> DataFrame:
+def running_expectation(log: RunLog, links: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
     """Per instance, the running job with the longest historical mean, in minutes.
 
     A mean that is NULL (history without durations) ranks first; ties go to
     the smaller name.
     """
-    means = running_baseline(log, links)
+    means = running_baseline(log, links, history)
     w = Window.partitionBy("instance_id").orderBy(F.col("mean_s").desc_nulls_first(), F.col("session_name").asc())
     top = means.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == 1)
     return top.select(
