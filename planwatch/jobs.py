@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from planwatch import scratch
-from planwatch.operators import activity, attempts, audit, baselines, history, selection, sketches, steps
+from planwatch.operators import activity, anomalies, attempts, audit, baselines, history, selection, sketches, steps
 from planwatch.plans import board as board_plan
 from planwatch.plans import board_history
 from planwatch.plans import digest as digest_plan
+from planwatch.plans import models
 from planwatch.plans import step_report as step_plan
 from planwatch.sources import sinks
 from planwatch.sources.loader import load_run_log as load_log_tables
@@ -351,3 +352,18 @@ def board_stream(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFr
     work = scratch.run_path(spark, "board_stream")
     board_streaming.board_stream(spark, source, f"{work}/board", work, as_of).awaitTermination()
     return board_plan.sort_board(sinks.read_target(spark, f"{work}/board"))
+
+
+# -- learned models -------------------------------------------------------------------------------
+
+
+def plan_duration_forecast(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
+    return models.plan_duration_forecast(_log(spark, source), as_of)
+
+
+def failure_risk_model(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
+    return models.failure_risk_model(_log(spark, source), as_of)
+
+
+def duration_anomaly_detection(spark: SparkSession, source: str) -> DataFrame:
+    return anomalies.duration_anomaly_detection(_log(spark, source))
