@@ -52,7 +52,7 @@ def _robust_model(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def duration_model(log: RunLog) -> tuple[DataFrame, DataFrame]:
     """Slot-level and job-level models from completed, timed sessions with a known begin."""
     done = _features(
-        scan_sessions(log).filter(
+        scan_sessions(log, "session_name", "context", "status", "began_at", "duration_s").filter(
             (F.col("status") == "D") & F.col("duration_s").isNotNull() & F.col("began_at").isNotNull()
         )
     )
@@ -66,12 +66,12 @@ def duration_anomaly_detection(log: RunLog, threshold: float = 4.0, min_slot_ses
     """Completed sessions whose duration is unusual for their job, context, weekday and hour.
 
     Sessions shorter than ``min_duration_s`` on both sides of the comparison
-    are not flagged; a zero spread is widened to one second's worth of
-    log-duration so that identical histories do not flag every change.
+    are not flagged; a spread below 0.05 in log-duration (about 5%) is raised
+    to it, so that nearly identical histories do not flag every small change.
     """
     slot, job = duration_model(log)
     sessions = _features(
-        scan_sessions(log).filter(
+        scan_sessions(log, "session_name", "context", "status", "began_at", "duration_s").filter(
             (F.col("status") == "D") & F.col("duration_s").isNotNull() & F.col("began_at").isNotNull()
         )
     )

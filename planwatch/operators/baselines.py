@@ -49,7 +49,7 @@ def job_history_stats(log: RunLog) -> DataFrame:
     Completed means status exactly 'D', in a plan or standalone, at any time.
     NULL context is its own group.
     """
-    done = scan_sessions(log).filter(F.col("status") == "D")
+    done = scan_sessions(log, "session_name", "context", "status", "duration_s").filter(F.col("status") == "D")
     agg = done.groupBy("session_name", "context").agg(
         F.count("*").alias("done_sessions"),
         F.count("duration_s").alias("timed_sessions"),

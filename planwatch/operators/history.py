@@ -220,7 +220,7 @@ def hourly_concurrency(log: RunLog, as_of) -> DataFrame:
     running without a duration; every covered hour gets the overlap.
     """
     now = clock(as_of)
-    sessions = scan_sessions(log).filter(F.col("began_at").isNotNull())
+    sessions = scan_sessions(log, "context", "status", "began_at", "duration_s").filter(F.col("began_at").isNotNull())
     end = (
         F.when(F.col("duration_s").isNotNull(), F.timestamp_add("SECOND", F.col("duration_s"), F.col("began_at")))
         .when(F.col("status") == "R", now)
@@ -248,7 +248,7 @@ def hourly_concurrency(log: RunLog, as_of) -> DataFrame:
 
 def shared_job_usage(log: RunLog) -> DataFrame:
     """Per job name: sessions, contexts, standalone runs and plans using it, and its share of sessions."""
-    sessions = scan_sessions(log).select("session_id", "session_name", "context")
+    sessions = scan_sessions(log, "session_name", "context")
     links = (
         scan_step_logs(log)
         .filter(F.col("session_id").isNotNull())
@@ -277,7 +277,9 @@ def shared_job_usage(log: RunLog) -> DataFrame:
 def overdue_running_sessions(log: RunLog, as_of, factor: float = 1.0) -> DataFrame:
     """Running sessions already longer than their job's mean in the same context."""
     now = clock(as_of)
-    running = scan_sessions(log).filter((F.col("status") == "R") & F.col("began_at").isNotNull())
+    running = scan_sessions(log, "session_name", "context", "status", "began_at").filter(
+        (F.col("status") == "R") & F.col("began_at").isNotNull()
+    )
     stats = job_history_stats(log).filter(F.col("mean_s").isNotNull()).select("session_name", "context", "mean_s")
     candidates = running.join(stats, ["session_name", "context"]).withColumn(
         "running_s", seconds_between("began_at", now)
@@ -296,7 +298,7 @@ def overdue_running_sessions(log: RunLog, as_of, factor: float = 1.0) -> DataFra
 
 def step_duration_outliers(log: RunLog, ratio: float = 3.0, min_s: int = 60) -> DataFrame:
     """Completed sessions longer than ``ratio`` times their job's mean in the same context."""
-    done = scan_sessions(log).filter(
+    done = scan_sessions(log, "session_name", "context", "status", "began_at", "duration_s").filter(
         (F.col("status") == "D") & F.col("duration_s").isNotNull() & (F.col("duration_s") >= min_s)
     )
     stats = job_history_stats(log).filter(F.col("mean_s").isNotNull()).select("session_name", "context", "mean_s")

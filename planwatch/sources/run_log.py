@@ -8,7 +8,10 @@ case, since reports distinguish ``'D'`` from ``'D '``.
 Repeated rows are removed as whole rows.  Spark plans that as a hash
 aggregate with a map-side partial step, so even a group of copies holding a
 large share of all rows collapses inside each input partition before the
-shuffle; it relies on no key being unique.
+shuffle.  Copies of a session share its id, so a report that needs only some
+session columns removes copies over the id and those columns, which is the
+same as removing them over whole rows and then projecting, while scanning and
+shuffling less.
 """
 
 from __future__ import annotations
@@ -113,9 +116,12 @@ def scan_runs(log: RunLog) -> DataFrame:
     return log.runs.dropDuplicates()
 
 
-def scan_sessions(log: RunLog) -> DataFrame:
-    """Sessions, identical copies once."""
-    return log.sessions.dropDuplicates()
+def scan_sessions(log: RunLog, *columns: str) -> DataFrame:
+    """Sessions, identical copies once; with ``columns``, only the session id and those columns."""
+    if not columns:
+        return log.sessions.dropDuplicates()
+    keep = ["session_id"] + [c for c in columns if c != "session_id"]
+    return log.sessions.select(*keep).dropDuplicates()
 
 
 def scan_step_logs(log: RunLog) -> DataFrame:
