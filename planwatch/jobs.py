@@ -144,7 +144,9 @@ def pending_steps(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataF
 
 def status_board(spark: SparkSession, source: str, as_of=REPORT_CLOCK, target: str | None = None) -> DataFrame:
     """Builds the board, publishes it as the table ``status_board`` and returns it as stored."""
-    board = board_plan.status_board(_log(spark, source), as_of)
+    log = _log(spark, source)
+    recent = selection.started_since(attempts.instance_summary(log, as_of), as_of)
+    board = board_plan.board_rows(log, recent, as_of)
     target = target or scratch.table_path(spark, "status_board")
     return board_plan.sort_board(sinks.publish_board(board, target))
 

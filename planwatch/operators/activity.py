@@ -46,8 +46,9 @@ def step_sessions(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
         raw_links = log.step_logs.filter(F.col("session_id").isNotNull()).join(
             instances.select("instance_id"), "instance_id", "left_semi"
         )
-        links = raw_links.dropDuplicates()
-        sessions = log.sessions.join(raw_links.select("session_id"), "session_id", "left_semi").dropDuplicates()
+        links = raw_links if log.copy_free else raw_links.dropDuplicates()
+        sessions = log.sessions.join(raw_links.select("session_id"), "session_id", "left_semi")
+        sessions = sessions if log.copy_free else sessions.dropDuplicates()
     sessions = sessions.withColumnRenamed("status", "session_status")
     return links.withColumnRenamed("status", "step_status").join(sessions, "session_id").select(
         *STEP_SESSION_COLUMNS

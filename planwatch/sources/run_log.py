@@ -27,13 +27,18 @@ from planwatch import schema
 
 @dataclass(frozen=True)
 class RunLog:
-    """The five tables of one run log, as typed DataFrames (repeats included)."""
+    """The five tables of one run log, as typed DataFrames.
+
+    ``copy_free`` says the tables hold no repeated rows (they were written by
+    the loader), so scans skip removing copies and the shuffle that costs.
+    """
 
     runs: DataFrame
     sessions: DataFrame
     step_logs: DataFrame
     instances: DataFrame
     steps: DataFrame
+    copy_free: bool = False
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -90,6 +95,15 @@ def open_run_log(
     return RunLog(**frames)
 
 
+def open_loaded_log(spark: SparkSession, target: str) -> RunLog:
+    """Binds the clean tables written by ``load_run_log`` at ``target``; they hold no copies."""
+    frames = {
+        name: conform(spark.read.schema(schema.TABLES[name]).parquet(f"{target.rstrip('/')}/{name}"), name)
+        for name in schema.TABLES
+    }
+    return RunLog(**frames, copy_free=True)
+
+
 def log_from_frames(
     runs: DataFrame,
     sessions: DataFrame,
@@ -111,22 +125,26 @@ def log_from_frames(
 # Scans: one deduplicated, typed projection per table.
 
 
+def _distinct(log: RunLog, df: DataFrame) -> DataFrame:
+    return df if log.copy_free else df.dropDuplicates()
+
+
 def scan_runs(log: RunLog) -> DataFrame:
     """Attempts, identical copies once."""
-    return log.runs.dropDuplicates()
+    return _distinct(log, log.runs)
 
 
 def scan_sessions(log: RunLog, *columns: str) -> DataFrame:
     """Sessions, identical copies once; with ``columns``, only the session id and those columns."""
     if not columns:
-        return log.sessions.dropDuplicates()
+        return _distinct(log, log.sessions)
     keep = ["session_id"] + [c for c in columns if c != "session_id"]
-    return log.sessions.select(*keep).dropDuplicates()
+    return _distinct(log, log.sessions.select(*keep))
 
 
 def scan_step_logs(log: RunLog) -> DataFrame:
     """Step-to-session links, identical copies once (no key is guaranteed)."""
-    return log.step_logs.dropDuplicates()
+    return _distinct(log, log.step_logs)
 
 
 def scan_instances(log: RunLog) -> DataFrame:
