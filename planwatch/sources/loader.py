@@ -1,7 +1,7 @@
 """Loading raw log exports into clean tables.
 
-Each of the five exports is read with its declared schema, empty strings
-become NULL, rows missing a key column go to a quarantine table, identical
+Each of the five exports is read with its declared schema, empty strings in
+text columns (status codes included) become NULL, rows missing a key column go to a quarantine table, identical
 repeated rows are dropped, and the clean rows are written.  Every output is
 replaced on a rerun, so loading the same input twice gives the same tables
 and counts.  The counts are computed by Spark from the input and from the
@@ -26,7 +26,7 @@ def _key_missing(name: str):
 
 def load_table(spark: SparkSession, source: str, name: str, target: str) -> DataFrame:
     """Loads one export; returns its one-row count summary."""
-    raw = read_table(spark, source, name)
+    raw = read_table(spark, source, name, blank_status=True)
     missing = _key_missing(name)
     clean_path = f"{target.rstrip('/')}/{name}"
     quarantine_path = f"{target.rstrip('/')}/quarantine/{name}"
@@ -35,14 +35,14 @@ def load_table(spark: SparkSession, source: str, name: str, target: str) -> Data
     read_counts = raw.agg(
         F.count("*").alias("rows_read"),
         F.count(F.when(missing, F.lit(1))).alias("rows_quarantined"),
-    ).withColumn("one", F.lit(1))
-    written = spark.read.parquet(clean_path).agg(F.count("*").alias("rows_written")).withColumn("one", F.lit(1))
-    return read_counts.join(written, "one").select(
+    )
+    rows_written = spark.read.parquet(clean_path).agg(F.count("*")).scalar()
+    return read_counts.select(
         F.lit(name).alias("table_name"),
         "rows_read",
         "rows_quarantined",
-        (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_written")).alias("rows_repeated"),
-        "rows_written",
+        (F.col("rows_read") - F.col("rows_quarantined") - rows_written).alias("rows_repeated"),
+        rows_written.alias("rows_written"),
     )
 
 

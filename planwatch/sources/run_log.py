@@ -2,8 +2,9 @@
 
 ``open_run_log`` binds the tables once; every report takes the resulting
 ``RunLog``.  Text columns turn ``''`` into NULL on read (the scheduler's
-database stores no empty strings), while status codes keep their blanks and
-case, since reports distinguish ``'D'`` from ``'D '``.
+database stores no empty strings), while status codes keep their stored form,
+since reports distinguish ``'D'`` from ``'D '``; plain status columns also
+let status filters reach the Parquet scan.
 
 Repeated rows are removed as whole rows.  Spark plans that as a hash
 aggregate with a map-side partial step, so even a group of copies holding a
@@ -58,25 +59,27 @@ def _blank_to_null(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, blank_status: bool = False) -> DataFrame:
     """Casts a table to its declared schema and applies the empty-string rule.
 
-    Status columns keep blanks and case; an empty status becomes NULL like any
-    other empty text.
+    Status codes keep their stored form (blanks, case, and the empty string)
+    unless ``blank_status`` is set, so that status filters stay plain column
+    comparisons that Spark pushes down into the Parquet scan.
     """
     target = schema.TABLES[name]
     missing = [f.name for f in target.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    return _blank_to_null(typed)
+    return _blank_to_null(typed, keep=() if blank_status else ("status",))
 
 
-def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet",
+               blank_status: bool = False) -> DataFrame:
     """Reads one table ``<source>/<name>.<fmt>`` (a file or a folder) with its declared schema."""
     path = f"{source.rstrip('/')}/{name}.{fmt}"
     raw = spark.read.format(fmt).schema(schema.TABLES[name]).load(path)
-    return conform(raw, name)
+    return conform(raw, name, blank_status)
 
 
 def open_run_log(
