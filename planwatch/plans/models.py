@@ -43,25 +43,105 @@ def _categorical(cols: list[str]):
     return stages, encoded
 
 
+def _history_features(summary: DataFrame) -> DataFrame:
+    """Per instance: mean and count of earlier completed log-totals of its plan and context, and the last three.
+
+    "Earlier" follows first start, then instance id.  Rather than one window
+    over a plan's whole history (one task for a busy plan), the order is split
+    by day: sums and the last three totals are carried across days from one
+    small row per (plan, context, day), and combined with running values
+    inside the day.
+    """
+    group = ["plan_name", "context"]
+    rows = summary.select(
+        "instance_id", *group, "first_started_at", F.to_date("first_started_at").alias("day"),
+        F.when((F.trim("status") == "D") & F.col("total_s").isNotNull(), F.log1p(F.col("total_s").cast("double")))
+        .alias("y"),
+    )
+    in_day = Window.partitionBy(*group, "day").orderBy("first_started_at", "instance_id")
+    completed = rows.filter(F.col("y").isNotNull())
+    # For each completed instance: its own total and the two completed before it in the day.
+    recent = completed.select(
+        "instance_id",
+        F.struct(
+            F.col("y").alias("t1"),
+            F.lag("y", 1).over(in_day).alias("t2"),
+            F.lag("y", 2).over(in_day).alias("t3"),
+        ).alias("recent"),
+    )
+    order = F.struct("first_started_at", "instance_id")
+    per_day = (
+        completed.join(recent, "instance_id")
+        .groupBy(*group, "day")
+        .agg(F.sum("y").alias("day_sum"), F.count("y").alias("day_n"), F.max_by("recent", order).alias("day_last"))
+    )
+    # Running totals over days with completed instances; three such days hold at least three totals.
+    over_days = Window.partitionBy(*group).orderBy("day")
+    upto = over_days.rowsBetween(Window.unboundedPreceding, 0)
+    last_three_days = [F.lag("day_last", k).over(over_days) for k in (1, 2)]
+    recent_values = F.array(
+        *[d[f] for d in [F.col("day_last")] + last_three_days for f in ("t1", "t2", "t3")]
+    )
+    cumulative = per_day.select(
+        *group,
+        "day",
+        F.struct(
+            F.sum("day_sum").over(upto).alias("sum"),
+            F.sum("day_n").over(upto).alias("n"),
+            F.filter(recent_values, lambda x: x.isNotNull()).alias("recent"),
+        ).alias("upto"),
+    )
+    # Every day of the plan takes the running totals of the latest earlier day with completions.
+    days = rows.select(*group, "day").distinct()
+    d, u = days.alias("d"), cumulative.alias("u")
+    same_day = (
+        F.col("d.plan_name").eqNullSafe(F.col("u.plan_name"))
+        & F.col("d.context").eqNullSafe(F.col("u.context"))
+        & (F.col("d.day") == F.col("u.day"))
+    )
+    all_days = d.join(u, same_day, "left").select("d.plan_name", "d.context", "d.day", "u.upto")
+    carried = all_days.select(
+        *group,
+        "day",
+        F.last("upto", ignorenulls=True).over(over_days.rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
+    )
+    earlier_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.join(recent, "instance_id", "left").select(
+        "instance_id",
+        *group,
+        "day",
+        F.sum("y").over(earlier_in_day).alias("day_sum_before"),
+        F.count("y").over(earlier_in_day).alias("day_n_before"),
+        F.last("recent", ignorenulls=True).over(earlier_in_day).alias("day_recent"),
+    )
+    r, c = running.alias("r"), carried.alias("c")
+    joined = r.join(
+        c,
+        F.col("r.plan_name").eqNullSafe(F.col("c.plan_name"))
+        & F.col("r.context").eqNullSafe(F.col("c.context"))
+        & (F.col("r.day") == F.col("c.day")),
+        "left",
+    )
+    total = F.coalesce(F.col("r.day_sum_before"), F.lit(0.0)) + F.coalesce(F.col("c.prior.sum"), F.lit(0.0))
+    count = F.col("r.day_n_before") + F.coalesce(F.col("c.prior.n"), F.lit(0))
+    day_recent = F.array(F.col("r.day_recent.t1"), F.col("r.day_recent.t2"), F.col("r.day_recent.t3"))
+    prior_recent = F.coalesce(F.col("c.prior.recent"), F.array().cast("array<double>"))
+    latest = F.filter(F.concat(day_recent, prior_recent), lambda x: x.isNotNull())
+    return joined.select(
+        F.col("r.instance_id").alias("instance_id"),
+        F.when(count > 0, total / count).otherwise(F.lit(-1.0)).alias("history_mean"),
+        count.cast("double").alias("history_n"),
+        *[F.coalesce(F.get(latest, k), F.lit(-1.0)).alias(f"lag{k + 1}") for k in range(LAGS)],
+    )
+
+
 def duration_features(log: RunLog, as_of) -> DataFrame:
     """One row per instance started by the clock, with calendar and recent-history features."""
     now = clock(as_of)
     summary = instance_summary(log, as_of).filter(F.col("first_started_at") <= now)
+    history = _history_features(summary)
     done = F.trim("status") == "D"
-    w = Window.partitionBy("plan_name", "context").orderBy(
-        F.col("first_started_at").asc_nulls_last(), F.col("instance_id")
-    )
-    # Totals of completed instances only, carried forward to later instances of the plan.
-    completed_total = F.when(done & F.col("total_s").isNotNull(), F.col("total_s").cast("double"))
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    lags = [
-        F.coalesce(F.avg(F.log1p(completed_total)).over(earlier), F.lit(-1.0)).alias("history_mean"),
-        F.count(completed_total).over(earlier).cast("double").alias("history_n"),
-    ]
-    for k in range(1, LAGS + 1):
-        lagged = F.last(completed_total, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -k))
-        lags.append(F.coalesce(F.log1p(lagged), F.lit(-1.0)).alias(f"lag{k}"))
-    return summary.select(
+    return summary.join(history, "instance_id").select(
         "instance_id",
         F.coalesce("plan_name", F.lit("?")).alias("plan"),
         F.coalesce("context", F.lit("?")).alias("ctx"),
@@ -73,7 +153,9 @@ def duration_features(log: RunLog, as_of) -> DataFrame:
         "total_s",
         F.dayofweek("first_started_at").cast("double").alias("weekday"),
         F.hour("first_started_at").cast("double").alias("start_hour"),
-        *lags,
+        "history_mean",
+        "history_n",
+        *[f"lag{k}" for k in range(1, LAGS + 1)],
         done.alias("completed"),
     )
 

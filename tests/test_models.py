@@ -66,3 +66,31 @@ def test_anomaly_detector_finds_injected_outliers(spark, data_root):
     total = changed.sessions.filter(F.col("status") == "D").select("session_id").distinct().count()
     assert len(chosen & flagged) >= 0.9 * len(chosen)
     assert len(flagged - chosen) <= 0.03 * total
+
+
+def test_history_features_match_brute_force(spark, data_root):
+    import math
+    from collections import defaultdict
+
+    from planwatch.operators.attempts import instance_summary
+
+    folder = data_root.parent / "odd" if (data_root.parent / "odd").exists() else data_root / "sf0.01"
+    log = open_run_log(spark, str(folder))
+    got = {r.instance_id: r for r in duration_features(log, AS_OF).collect()}
+    rows = [r for r in instance_summary(log, AS_OF).collect() if r.first_started_at is not None
+            and str(r.first_started_at) <= AS_OF]
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.plan_name, r.context)].append(r)
+    assert len(got) == len(rows)
+    for members in groups.values():
+        members.sort(key=lambda r: (r.first_started_at, r.instance_id))
+        history = []
+        for r in members:
+            g = got[r.instance_id]
+            lags = (list(reversed(history[-3:])) + [-1.0] * 3)[:3]
+            assert g.history_n == len(history)
+            assert math.isclose(g.history_mean, sum(history) / len(history) if history else -1.0, abs_tol=1e-9)
+            assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip((g.lag1, g.lag2, g.lag3), lags))
+            if r.status.strip() == "D" and r.total_s is not None:
+                history.append(math.log1p(r.total_s))
