@@ -176,3 +176,31 @@ def test_steps_sort_by_time_not_text(spark):
 def test_plan_filter_reads_instance_catalogue(spark):
     got = _steps(spark, instance_plans={3: "SALES_V2"})
     assert got == STEPS_EXPECTED[:3]
+
+
+def test_positions_within_context_match_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from planwatch.plans.digest import ranked_within
+
+    # Made-up rows: one context holds most of them, plus a NULL context and tied starts.
+    rows = [("BIG" if i % 10 else ("SMALL" if i % 20 else None), i // 3, i) for i in range(997)]
+    df = spark.createDataFrame(rows, "context string, started long, instance_id long")
+    got = ranked_within(df, "context", ["started", "instance_id"], "position", partitions=7)
+    w = Window.partitionBy("context").orderBy("started", "instance_id")
+    want = df.withColumn("position", F.row_number().over(w).cast("int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_golden_digest_rows(spark):
+    from planwatch.plans.digest import digest_rows
+
+    rows = {r.instance_id: r for r in digest_rows(_board(spark)).collect()}
+    assert {i: (r.context, r.position) for i, r in rows.items()} == {
+        3: ("PROD", 1), 4: ("PROD", 2), 9: ("PROD", 3), 5: ("PROD", 4),
+        10: ("TEST", 1), 6: ("TEST", 2), 7: ("TEST", 3), 11: ("TEST", 4),
+    }
+    assert all(r.html.count("<td") == 8 for r in rows.values())
+    assert rows[7].color == "#66FFFF" and "A&amp;B" in rows[7].html
+    assert rows[3].color == "#FFFF55" and "#FFFF55" in rows[3].html
