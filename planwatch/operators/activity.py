@@ -98,6 +98,11 @@ def running_sessions(log: RunLog, as_of) -> DataFrame:
     return instance_activity(links, as_of).select("instance_id", "running_sessions", "running_age_min")
 
 
+def running_age(log: RunLog, as_of) -> DataFrame:
+    """Per instance with running jobs: minutes, rounded up, since the oldest of them last reported."""
+    return running_sessions(log, as_of).select("instance_id", "running_age_min")
+
+
 def last_failure(log: RunLog) -> DataFrame:
     """Per instance with a failed session: the latest failed begin and the failed sessions."""
     links = step_sessions(log).filter(F.col("session_status") == "E")

@@ -32,22 +32,40 @@ def clock(as_of: str | dt.datetime | Column) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
-def attempt_rows(log: RunLog) -> DataFrame:
-    """Every attempt with its instance's first start, last attempt and total seconds.
+def first_start(runs: DataFrame) -> DataFrame:
+    """Adds ``first_started_at``: the earliest start over all attempts of the instance."""
+    return runs.withColumn("first_started_at", F.min("started_at").over(_by_instance()))
+
+
+def last_attempt(runs: DataFrame) -> DataFrame:
+    """Adds ``last_attempt``: the highest attempt number of the instance (not a count)."""
+    return runs.withColumn("last_attempt", F.max("attempt").over(_by_instance()))
+
+
+def total_duration(runs: DataFrame) -> DataFrame:
+    """Adds ``total_s``: seconds worked over all attempts; idle gaps between attempts do not count."""
+    return runs.withColumn("total_s", F.sum("duration_s").over(_by_instance()))
+
+
+def latest_attempt(runs: DataFrame) -> DataFrame:
+    """Marks with ``is_latest`` the attempt with the highest number of each instance."""
+    order = _by_instance().orderBy(F.col("attempt").desc_nulls_first())
+    return runs.withColumn("is_latest", F.row_number().over(order) == 1)
 
-    ``total_s`` sums ``duration_s`` over all attempts (idle gaps between
-    attempts do not count); ``is_latest`` marks the attempt with the highest
-    number, listed last so that Spark can plan a per-group limit for it.
+
+def collapse_attempts(runs: DataFrame) -> DataFrame:
+    """Every attempt with its instance's first start, last attempt and total seconds, latest one marked.
+
+    The four windows share one partitioning, so Spark shuffles the attempts
+    once; the row number comes last so that Spark can plan a per-group limit
+    for it.
     """
-    runs = scan_runs(log)
-    w = _by_instance()
-    return runs.select(
-        "*",
-        F.min("started_at").over(w).alias("first_started_at"),
-        F.max("attempt").over(w).alias("last_attempt"),
-        F.sum("duration_s").over(w).alias("total_s"),
-        (F.row_number().over(w.orderBy(F.col("attempt").desc_nulls_first())) == 1).alias("is_latest"),
-    )
+    return latest_attempt(total_duration(last_attempt(first_start(runs))))
+
+
+def attempt_rows(log: RunLog) -> DataFrame:
+    """``collapse_attempts`` over the log's attempts, identical copies once."""
+    return collapse_attempts(scan_runs(log))
 
 
 def live_elapsed(status: Column, last_attempt: Column, first_started_at: Column,

@@ -62,36 +62,45 @@ _DISTINCT_COLUMNS = [
 ]
 
 
-def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None,
-              every_instance: bool = False) -> DataFrame:
-    """Distinct report rows (with ids and a sortable start) for the instances in ``chosen``.
-
-    ``every_instance`` says that ``chosen`` holds all instances, so links need
-    no narrowing to them.
-    """
+def run_steps(chosen: DataFrame, steps: DataFrame) -> DataFrame:
+    """Expands each chosen instance's summary to its steps (as listed by ``instance_steps``)."""
     inst = chosen.select("instance_id", "context", "plan_name", "first_started_at", "ended_at", "status")
-    steps = filter_scope(instance_steps(log), plans=plans).select(
-        "instance_id", "plan_id", F.col("plan_name").alias("instance_plan_name"), "step_id", "step_name", "step_type"
+    return inst.join(
+        steps.select(
+            "instance_id", "plan_id", F.col("plan_name").alias("instance_plan_name"), "step_id", "step_name",
+            "step_type",
+        ),
+        "instance_id",
     )
-    if every_instance:
-        links = cut_lineage(step_sessions(log))
-    else:
-        inst = cut_lineage(inst)
-        links = cut_lineage(step_sessions(log, instances=inst))
+
+
+def attach_step_timings(rows: DataFrame, links: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Pairs every timed session of a step with every completed-minutes row of the step (or NULL).
+
+    The two are joined separately, without an attempt key, so a failed try is
+    shown with its retry's minutes, as the original report does.
+    """
     timed = links.filter(F.col("duration_s").isNotNull()).select("instance_id", "step_id", "began_at", "duration_s")
-    minutes = step_minutes(log, links).select("instance_id", "step_id", "step_min")
-    baseline = step_baseline(log, links).select(
-        "instance_id",
-        F.col("session_name").alias("step_name"),
-        F.col("session_status").alias("baseline_status"),
-        "baseline_min",
+    return rows.join(timed, ["instance_id", "step_id"]).join(
+        minutes.select("instance_id", "step_id", "step_min"), ["instance_id", "step_id"], "left"
     )
-    rows = (
-        inst.join(steps, "instance_id")
-        .join(timed, ["instance_id", "step_id"])
-        .join(minutes, ["instance_id", "step_id"], "left")
-        .join(baseline, ["instance_id", "step_name"])
+
+
+def attach_step_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Adds each done-or-running baseline of the instance whose job name equals the step name; no match, no row."""
+    return rows.join(
+        baseline.select(
+            "instance_id",
+            F.col("session_name").alias("step_name"),
+            F.col("session_status").alias("baseline_status"),
+            "baseline_min",
+        ),
+        ["instance_id", "step_name"],
     )
+
+
+def distinct_step_rows(rows: DataFrame) -> DataFrame:
+    """Formats the rows and removes repeats over the 15 report columns (plus the sortable start)."""
     shaped = rows.select(
         "instance_id",
         "plan_id",
@@ -113,6 +122,23 @@ def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None
     return shaped.dropDuplicates(_DISTINCT_COLUMNS)
 
 
+def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None,
+              every_instance: bool = False) -> DataFrame:
+    """Distinct report rows (with ids and a sortable start) for the instances in ``chosen``.
+
+    ``every_instance`` says that ``chosen`` holds all instances, so links need
+    no narrowing to them.
+    """
+    if every_instance:
+        links = cut_lineage(step_sessions(log))
+    else:
+        chosen = cut_lineage(chosen)
+        links = cut_lineage(step_sessions(log, instances=chosen))
+    rows = run_steps(chosen, filter_scope(instance_steps(log), plans=plans))
+    rows = attach_step_timings(rows, links, step_minutes(log, links))
+    return distinct_step_rows(attach_step_baseline(rows, step_baseline(log, links)))
+
+
 def sort_steps(rows: DataFrame, compat: bool = False) -> DataFrame:
     """By session begin to the minute (NULL last), then step id.
 
