@@ -15,7 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from planwatch import scratch
-from planwatch.operators import activity, anomalies, attempts, audit, baselines, history, selection, sketches, steps
+from planwatch.operators import (
+    activity,
+    anomalies,
+    attempts,
+    audit,
+    baselines,
+    history,
+    punctuality,
+    selection,
+    sketches,
+    steps,
+)
 from planwatch.plans import board as board_plan
 from planwatch.plans import board_history
 from planwatch.plans import digest as digest_plan
@@ -369,3 +380,14 @@ def failure_risk_model(spark: SparkSession, source: str, as_of=REPORT_CLOCK) ->
 
 def duration_anomaly_detection(spark: SparkSession, source: str) -> DataFrame:
     return anomalies.duration_anomaly_detection(_log(spark, source))
+
+
+# -- punctuality ------------------------------------------------------------------------------------
+
+
+def context_promotion_lag(spark: SparkSession, source: str) -> DataFrame:
+    return punctuality.context_promotion_lag(_log(spark, source))
+
+
+def late_start_report(spark: SparkSession, source: str, as_of=REPORT_CLOCK, tolerance_min: int = 60) -> DataFrame:
+    return punctuality.late_start_report(_log(spark, source), as_of, tolerance_min)

@@ -157,3 +157,32 @@ def test_loader_counts_and_rerun(spark, data_root):
     assert first["sessions"].rows_written == scan_sessions(open_run_log(spark, str(source))).count()
     again = {r.table_name: tuple(r) for r in load_run_log(spark, str(source), target).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
+
+
+def test_late_start_report_against_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from planwatch.operators.punctuality import late_start_report
+
+    log = open_run_log(spark, str(data_root / "sf0.01"))
+    as_of = "2025-12-01 06:00:00"
+    got = {r.instance_id: r for r in late_start_report(log, as_of, tolerance_min=60).collect()}
+    summary = [r for r in instance_summary(log, as_of).collect() if r.first_started_at is not None]
+    groups = defaultdict(list)
+    for r in summary:
+        t = r.first_started_at
+        groups[(r.plan_name, r.context)].append((r.instance_id, t.hour * 3600 + t.minute * 60 + t.second))
+    usual = {}
+    for r in got.values():
+        usual[(r.plan_name, r.context)] = r.usual_start_s
+        assert r.usual_start == f"{r.usual_start_s // 3600:02d}:{r.usual_start_s % 3600 // 60:02d}"
+    for key, members in groups.items():
+        if key not in usual:
+            continue
+        values = [s for _, s in members]
+        assert _rank_ok(values, usual[key], 0.5, len(values))
+        for iid, start in members:
+            late = (start - usual[key] + 43200) % 86400 - 43200
+            assert (iid in got) == (late // 60 > 60), (key, iid)
+            if iid in got:
+                assert got[iid].minutes_late == late // 60
