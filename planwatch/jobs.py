@@ -26,6 +26,7 @@ from planwatch.operators import (
     selection,
     sketches,
     steps,
+    streaks,
 )
 from planwatch.plans import board as board_plan
 from planwatch.plans import board_history
@@ -213,7 +214,7 @@ def digest_rows(spark: SparkSession, source: str, as_of=REPORT_CLOCK, tolerance_
     rows = digest_plan.digest_rows(_board(spark, source, as_of), tolerance_s)
     target = target or scratch.table_path(spark, "digest_rows")
     sinks.publish_table(rows, target, partition_by=["context"])
-    return sinks.read_target(spark, target).select(*rows.columns)
+    return sinks.read_target(spark, target, rows.schema).select(*rows.columns)
 
 
 # -- history and audits ----------------------------------------------------------------
@@ -391,3 +392,7 @@ def context_promotion_lag(spark: SparkSession, source: str) -> DataFrame:
 
 def late_start_report(spark: SparkSession, source: str, as_of=REPORT_CLOCK, tolerance_min: int = 60) -> DataFrame:
     return punctuality.late_start_report(_log(spark, source), as_of, tolerance_min)
+
+
+def job_failure_streaks(spark: SparkSession, source: str, min_length: int = 2) -> DataFrame:
+    return streaks.job_failure_streaks(_log(spark, source), min_length)

@@ -186,3 +186,30 @@ def test_late_start_report_against_brute_force(spark, data_root):
             assert (iid in got) == (late // 60 > 60), (key, iid)
             if iid in got:
                 assert got[iid].minutes_late == late // 60
+
+
+def test_failure_streaks_against_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from planwatch.operators.streaks import job_failure_streaks
+
+    folder = data_root.parent / "odd" if (data_root.parent / "odd").exists() else data_root / "sf0.01"
+    log = open_run_log(spark, str(folder))
+    got = sorted(tuple(r) for r in job_failure_streaks(log, min_length=2).collect())
+    sessions = scan_sessions(log).filter(F.col("began_at").isNotNull()).collect()
+    by_job = defaultdict(list)
+    for r in sessions:
+        by_job[(r.session_name, r.context)].append(r)
+    want = []
+    for (name, ctx), rows in by_job.items():
+        rows.sort(key=lambda r: (r.began_at, r.session_id))
+        run = []
+        for r in rows + [None]:
+            if r is not None and r.status == "E":
+                run.append(r)
+                continue
+            if len(run) >= 2:
+                want.append((name, ctx, len(run), run[0].began_at, run[-1].began_at))
+            run = []
+    assert got == sorted(want)
+    assert want
