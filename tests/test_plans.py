@@ -46,3 +46,16 @@ def test_status_and_column_pruning_reach_the_session_scan(spark, data_root):
     assert "EqualTo(status,D)" in scan
     schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "began_at" not in schema and "updated_at" not in schema
+
+
+@pytest.mark.parametrize("name", ["status_board", "hourly_concurrency", "late_start_report"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    folder = str(data_root / "sf0.001")
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results.append(sorted(tuple(str(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
