@@ -91,3 +91,45 @@ STATUS_LABELS: dict[str, str] = {
 }
 
 DONE, ERROR, RUNNING, WAITING, WARNING = "D", "E", "R", "W", "M"
+
+# The scheduler repository's own table and column names for the five tables, in column order:
+# repository table, then (repository column, run-log column) pairs.
+REPOSITORY_NAMES: dict[str, tuple[str, dict[str, str]]] = {
+    "runs": ("SNP_LPI_RUN", {
+        "I_LP_INST": "instance_id",
+        "NB_RUN": "attempt",
+        "LOAD_PLAN_NAME": "plan_name",
+        "CONTEXT_CODE": "context",
+        "START_DATE": "started_at",
+        "END_DATE": "ended_at",
+        "STATUS": "status",
+        "DURATION": "duration_s",
+        "ERROR_MESSAGE": "error_message",
+    }),
+    "sessions": ("SNP_SESSION", {
+        "SESS_NO": "session_id",
+        "SESS_NAME": "session_name",
+        "CONTEXT_CODE": "context",
+        "SESS_STATUS": "status",
+        "SESS_BEG": "began_at",
+        "SESS_DUR": "duration_s",
+        "LAST_DATE": "updated_at",
+    }),
+    "step_logs": ("SNP_LPI_STEP_LOG", {
+        "I_LP_INST": "instance_id",
+        "I_LP_STEP": "step_id",
+        "SESS_NO": "session_id",
+        "STATUS": "status",
+    }),
+    "instances": ("SNP_LP_INST", {
+        "I_LP_INST": "instance_id",
+        "I_LOAD_PLAN": "plan_id",
+        "LOAD_PLAN_NAME": "plan_name",
+    }),
+    "steps": ("SNP_LPI_STEP", {
+        "I_LP_INST": "instance_id",
+        "I_LP_STEP": "step_id",
+        "LP_STEP_NAME": "step_name",
+        "LP_STEP_TYPE": "step_type",
+    }),
+}

@@ -107,6 +107,27 @@ def open_loaded_log(spark: SparkSession, target: str) -> RunLog:
     return RunLog(**frames, copy_free=True)
 
 
+def log_from_repository(frames: dict[str, DataFrame]) -> RunLog:
+    """Builds a run log from tables read under the scheduler repository's own names.
+
+    ``frames`` maps repository table names (``SNP_LPI_RUN``, ``SNP_SESSION``,
+    ``SNP_LPI_STEP_LOG``, ``SNP_LP_INST``, ``SNP_LPI_STEP``) to DataFrames, for
+    example partitioned ``spark.read.jdbc`` reads.  Columns are matched without
+    regard to case and renamed; other columns are ignored.  Date columns that
+    arrive as zoned timestamps are read as wall-clock times in the session's
+    time zone, which should be the repository's.
+    """
+    renamed = {}
+    for name, (table, mapping) in schema.REPOSITORY_NAMES.items():
+        source = {k.upper(): v for k, v in frames.items()}[table]
+        by_upper = {c.upper(): c for c in source.columns}
+        missing = [c for c in mapping if c not in by_upper]
+        if missing:
+            raise ValueError(f"{table} lacks columns {missing}")
+        renamed[name] = source.select(*[F.col(by_upper[c]).alias(ours) for c, ours in mapping.items()])
+    return log_from_frames(**renamed)
+
+
 def log_from_frames(
     runs: DataFrame,
     sessions: DataFrame,
