@@ -21,6 +21,25 @@ from planwatch.operators.activity import step_sessions
 from planwatch.operators.attempts import attempt_rows
 from planwatch.sources.run_log import RunLog, scan_sessions
 
+# The step baseline as a plain pairing of every done-or-running link with every completed
+# session of the same job and context (no reduction first).  It states what ``step_baseline``
+# returns; the work grows with the product of the two, so it only suits small logs.
+PAIRED_STEP_BASELINE_SQL = """
+WITH ss AS (
+    SELECT l.instance_id, l.session_id, x.session_name, x.context, x.status AS session_status
+    FROM (SELECT DISTINCT * FROM step_logs) l
+    JOIN (SELECT DISTINCT * FROM sessions) x ON x.session_id = l.session_id
+),
+hist AS (SELECT DISTINCT * FROM sessions WHERE status = 'D')
+SELECT l.instance_id, l.session_name, l.session_status,
+       CAST(sum(h.duration_s) AS DOUBLE) / NULLIF(count(h.duration_s), 0) AS mean_s,
+       CAST(round(CAST(sum(h.duration_s) AS DOUBLE) / NULLIF(count(h.duration_s), 0) / 60.0) AS BIGINT) AS baseline_min
+FROM ss l
+JOIN hist h ON h.session_name = l.session_name AND h.context = l.context
+WHERE l.session_status IN ('D', 'R')
+GROUP BY l.instance_id, l.session_name, l.session_status
+"""
+
 
 def plan_baseline(log: RunLog) -> DataFrame:
     """Usual working seconds per (plan, context) from all attempts stored exactly as 'D'.

@@ -55,16 +55,21 @@ pb AS (
     WHERE status = 'D'
     GROUP BY plan_name, context
 ),
-hist AS (SELECT DISTINCT * FROM sessions WHERE status = 'D'),
+hist AS (
+    SELECT session_name, context, sum(duration_s) AS hist_sum, count(duration_s) AS hist_n
+    FROM (SELECT DISTINCT * FROM sessions) x
+    WHERE status = 'D' AND context IS NOT NULL
+    GROUP BY session_name, context
+),
 re_pairs AS (
-    SELECT l.instance_id, l.session_name, h.duration_s
+    SELECT l.instance_id, l.session_name, h.hist_sum, h.hist_n
     FROM ss l
     JOIN hist h ON h.session_name = l.session_name AND h.context = l.context
     WHERE l.session_status = 'R'
 ),
 re_means AS (
     SELECT instance_id, session_name,
-           CAST(sum(duration_s) AS DOUBLE) / NULLIF(count(duration_s), 0) AS mean_s
+           CAST(sum(hist_sum) AS DOUBLE) / NULLIF(sum(hist_n), 0) AS mean_s
     FROM re_pairs
     GROUP BY instance_id, session_name
 ),

@@ -32,17 +32,22 @@ ss AS (
     FROM (SELECT DISTINCT * FROM step_logs) l
     JOIN (SELECT DISTINCT * FROM sessions) x ON x.session_id = l.session_id
 ),
-hist AS (SELECT DISTINCT * FROM sessions WHERE status = 'D'),
+hist AS (
+    SELECT session_name, context, sum(duration_s) AS hist_sum, count(duration_s) AS hist_n
+    FROM (SELECT DISTINCT * FROM sessions) x
+    WHERE status = 'D' AND context IS NOT NULL
+    GROUP BY session_name, context
+),
 sb_pairs AS (
-    SELECT l.instance_id, l.session_name, l.session_status, h.duration_s
+    SELECT l.instance_id, l.session_name, l.session_status, h.hist_sum, h.hist_n
     FROM ss l
     JOIN hist h ON h.session_name = l.session_name AND h.context = l.context
     WHERE l.session_status IN ('D', 'R')
 ),
 sb AS (
     SELECT instance_id, session_name, session_status,
-           CAST(sum(duration_s) AS DOUBLE) / NULLIF(count(duration_s), 0) AS mean_s,
-           CAST(round(CAST(sum(duration_s) AS DOUBLE) / NULLIF(count(duration_s), 0) / 60.0) AS BIGINT) AS baseline_min
+           CAST(sum(hist_sum) AS DOUBLE) / NULLIF(sum(hist_n), 0) AS mean_s,
+           CAST(round(CAST(sum(hist_sum) AS DOUBLE) / NULLIF(sum(hist_n), 0) / 60.0) AS BIGINT) AS baseline_min
     FROM sb_pairs
     GROUP BY instance_id, session_name, session_status
 ),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 
 import duckdb
 import pytest
@@ -31,6 +32,9 @@ def _key(row):
 
 def _duck(folder, sql):
     con = duckdb.connect()
+    # A fresh spill folder with a cap, so a runaway statement fails instead of filling the disk.
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='planwatch-duck-')}'")
+    con.execute("SET max_temp_directory_size = '4GB'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
@@ -63,3 +67,13 @@ def test_job_matches_sql(spark, data_root, name, which):
         assert rows_s == rows_d
     else:
         assert sorted(rows_s, key=_key) == sorted(rows_d, key=_key)
+
+
+def test_reduced_history_equals_plain_pairing(spark, data_root):
+    from planwatch.operators.baselines import PAIRED_STEP_BASELINE_SQL
+
+    folder = data_root / "sf0.001"
+    cols_s, rows_s = _spark(spark, folder, "step_baseline")
+    cols_d, rows_d = _duck(folder, PAIRED_STEP_BASELINE_SQL)
+    assert cols_s == cols_d
+    assert sorted(rows_s, key=_key) == sorted(rows_d, key=_key)
