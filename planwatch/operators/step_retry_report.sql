@@ -12,7 +12,9 @@ FROM (
     SELECT instance_id, step_id,
            count(DISTINCT session_id) AS tries,
            count(DISTINCT CASE WHEN session_status = 'E' THEN session_id END) AS failed_tries,
-           CAST(coalesce(sum(CASE WHEN session_status = 'E' THEN duration_s END), 0) AS BIGINT) AS lost_s,
+           CAST(coalesce((SELECT sum(d.duration_s) FROM (SELECT DISTINCT session_id, duration_s FROM ss q
+                           WHERE q.instance_id = ss.instance_id AND q.step_id = ss.step_id
+                             AND q.session_status = 'E') d), 0) AS BIGINT) AS lost_s,
            arg_max(session_status, struct_pack(b := began_at IS NOT NULL, t := began_at, i := session_id)) AS final_status
     FROM ss
     GROUP BY instance_id, step_id

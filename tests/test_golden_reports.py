@@ -204,3 +204,18 @@ def test_golden_digest_rows(spark):
     assert all(r.html.count("<td") == 8 for r in rows.values())
     assert rows[7].color == "#66FFFF" and "A&amp;B" in rows[7].html
     assert rows[3].color == "#FFFF55" and "#FFFF55" in rows[3].html
+
+
+def test_failed_try_linked_twice_is_lost_once(spark):
+    from planwatch.operators.steps import instance_step_timeline, step_retry_report
+
+    _, sessions, _ = golden_rows()
+    # A second link from step 2 of instance 2 to the failed session 202, with another step status.
+    sessions.append([202, "merge", "PROD", "E", "03-01 01:15:00", 300, "03-01 01:20:00", 2, 2, "R"])
+    log = build_log(spark, sessions=sessions)
+    retry = {(r.instance_id, r.step_id): r for r in step_retry_report(log).collect()}
+    assert (retry[(2, 2)].tries, retry[(2, 2)].failed_tries, retry[(2, 2)].lost_s) == (2, 1, 300)
+    assert retry[(2, 2)].final_status == "D"
+    timeline = {(r.instance_id, r.step_id): r for r in instance_step_timeline(log).collect()}
+    # Links count one by one for the time worked: 300 twice plus 3600.
+    assert (timeline[(2, 2)].sessions, timeline[(2, 2)].failed, timeline[(2, 2)].worked_s) == (2, 1, 4200)
