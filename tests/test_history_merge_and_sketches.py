@@ -98,7 +98,7 @@ def test_daily_distinct_jobs_accuracy(spark, data_root):
     assert close >= 0.95 * len(rows)
 
 
-def _robust_reference(values):
+def _robust_brute_force(values):
     """Brute force: drop values above mean + 3 population std until none is dropped."""
     x = np.asarray(values, dtype=float)
     rounds = 0
@@ -138,7 +138,7 @@ def test_robust_baseline_matches_brute_force(spark):
             groups.setdefault((n, c), []).append(d)
     assert set(got) == set(groups)
     for key, values in groups.items():
-        n_all, n_used, m, s, rounds = _robust_reference(values)
+        n_all, n_used, m, s, rounds = _robust_brute_force(values)
         r = got[key]
         assert (r.n_all, r.n_used, r.rounds) == (n_all, n_used, rounds), key
         assert math.isclose(r.mean_s, m, rel_tol=1e-9) and math.isclose(r.std_s, s, rel_tol=1e-9, abs_tol=1e-9)

@@ -47,10 +47,6 @@ def _spark(spark, folder, name):
     return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def _folders(root):
-    return [root / "sf0.01", root.parent / "odd" if (root.parent / "odd").exists() else root / "odd"]
-
-
 @pytest.mark.parametrize("name", sorted(statements()))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, name, which):
