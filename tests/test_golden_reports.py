@@ -219,3 +219,35 @@ def test_failed_try_linked_twice_is_lost_once(spark):
     timeline = {(r.instance_id, r.step_id): r for r in instance_step_timeline(log).collect()}
     # Links count one by one for the time worked: 300 twice plus 3600.
     assert (timeline[(2, 2)].sessions, timeline[(2, 2)].failed, timeline[(2, 2)].worked_s) == (2, 1, 4200)
+
+
+def test_hourly_concurrency_by_hand(spark):
+    import datetime as dt
+
+    from planwatch import schema
+    from planwatch.operators.history import hourly_concurrency
+    from planwatch.sources.run_log import log_from_frames
+
+    day = dt.datetime(2024, 3, 2)
+    # Made-up sessions: one over two hours, one still running at the clock, one of zero length,
+    # one running but begun after the clock, and one repeated row.
+    rows = [
+        (1, "load", "PROD", "D", day.replace(hour=10, minute=30), 5400, day.replace(hour=12)),
+        (2, "load", "PROD", "R", day.replace(hour=11, minute=50), None, day.replace(hour=11, minute=55)),
+        (3, "load", "PROD", "D", day.replace(hour=11, minute=10), 0, day.replace(hour=11, minute=10)),
+        (4, "late", "PROD", "R", day.replace(hour=13), None, day.replace(hour=13)),
+        (5, "load", "TEST", "D", day.replace(hour=11, minute=59, second=30), 60, day.replace(hour=12)),
+        (5, "load", "TEST", "D", day.replace(hour=11, minute=59, second=30), 60, day.replace(hour=12)),
+    ]
+    empty = {n: spark.createDataFrame([], schema.TABLES[n]) for n in ("runs", "step_logs", "instances", "steps")}
+    log = log_from_frames(empty["runs"], spark.createDataFrame(rows, schema.SESSIONS), empty["step_logs"],
+                          empty["instances"], empty["steps"])
+    got = {(r.context, r.hour.hour): (r.active_sessions, r.busy_s)
+           for r in hourly_concurrency(log, "2024-03-02 12:10:00").collect()}
+    assert got == {
+        ("PROD", 10): (1, 1800),
+        ("PROD", 11): (2, 3600 + 600),
+        ("PROD", 12): (1, 600),
+        ("TEST", 11): (1, 30),
+        ("TEST", 12): (1, 30),
+    }
