@@ -251,3 +251,18 @@ def test_hourly_concurrency_by_hand(spark):
         ("TEST", 11): (1, 30),
         ("TEST", 12): (1, 30),
     }
+
+
+def test_restart_gaps_and_paths_by_hand(spark):
+    from planwatch.operators.attempts import attempt_paths, restart_gaps
+
+    log = build_log(spark)
+    gaps = {(r.instance_id, r.attempt): (r.previous_attempt, r.previous_status, r.gap_s)
+            for r in restart_gaps(log).collect()}
+    assert gaps == {(2, 2): (1, "E", 2400), (4, 2): (1, "E", 12000)}
+    paths = {(r.plan_name, r.context, r.path): r.instances for r in attempt_paths(log).collect()}
+    assert paths == {
+        ("SALES", "PROD", "D"): 2, ("SALES", "PROD", "E>D"): 1, ("SALES", "PROD", "E>R"): 1,
+        ("SALES", "PROD", "R"): 2, ("STOCK", "PROD", "R"): 1, ("STOCK", "TEST", "E"): 1,
+        ("A&B", "TEST", "R"): 1, ("HR", "TEST", "D"): 1, ("HR", "TEST", "W"): 1,
+    }
