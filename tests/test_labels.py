@@ -82,3 +82,22 @@ def test_label_minutes_never_reach_sixty(spark):
     df = spark.range(0, 200000, 7).select(F.col("id").cast("double").alias("s"))
     bad = df.select(hours_minutes_label("s").alias("l")).filter(F.col("l").contains(": 60mi")).count()
     assert bad == 0
+
+
+def test_error_signatures(spark):
+    from planwatch.functions.text import error_signature
+
+    # Made-up failure texts in the scheduler's style.
+    messages = [
+        "  E-1725: Disk quota exceeded on /work/tmp (54329 MB requested)  ",
+        "E-4935: value too large for column AMOUNT (actual: 39301, maximum: 22)\n\tat etl.Task5.execute(Task5.java:257)",
+        "E-7870: kaynak tablo kilitli, İşlem 46992 bekliyor\r\n\tat x",
+        "E-1:\tmany   blanks",
+    ]
+    rows = spark.createDataFrame([(m,) for m in messages], "m string").select(error_signature("m").alias("s")).collect()
+    assert [r.s for r in rows] == [
+        "e-#: disk quota exceeded on /work/tmp (# mb requested)",
+        "e-#: value too large for column amount (actual: #, maximum: #)",
+        "e-#: kaynak tablo kilitli, i̇şlem # bekliyor",
+        "e-#: many blanks",
+    ]
