@@ -266,3 +266,18 @@ def test_restart_gaps_and_paths_by_hand(spark):
         ("SALES", "PROD", "R"): 2, ("STOCK", "PROD", "R"): 1, ("STOCK", "TEST", "E"): 1,
         ("A&B", "TEST", "R"): 1, ("HR", "TEST", "D"): 1, ("HR", "TEST", "W"): 1,
     }
+
+
+def test_audits_by_hand(spark):
+    from planwatch.operators.audit import orphan_links, plan_name_conflicts, step_status_mismatches
+
+    log = build_log(spark, instance_plans={3: "SALES_V2"})
+    checks = {r.check_name: r.rows for r in orphan_links(log).collect()}
+    assert checks == {
+        "step_log_without_session": 0, "step_log_without_step": 0, "run_without_instance": 0,
+        "instance_without_run": 0, "step_without_instance": 0, "session_without_step_log": 1,
+    }
+    conflicts = [(r.instance_id, r.instance_plan_name, r.run_plan_name) for r in plan_name_conflicts(log, AS_OF).collect()]
+    assert conflicts == [(3, "SALES_V2", "SALES")]
+    mismatches = [(r.session_id, r.step_status, r.session_status) for r in step_status_mismatches(log).collect()]
+    assert mismatches == [(901, "E", "R")]
