@@ -281,3 +281,19 @@ def test_audits_by_hand(spark):
     assert conflicts == [(3, "SALES_V2", "SALES")]
     mismatches = [(r.session_id, r.step_status, r.session_status) for r in step_status_mismatches(log).collect()]
     assert mismatches == [(901, "E", "R")]
+
+
+def test_failure_rates_and_restart_summary_by_hand(spark):
+    from planwatch.operators.history import plan_failure_rates, restart_summary
+
+    log = build_log(spark)
+    rates = {(r.plan_name, r.context): (r.instances, r.failed_instances, r.failed_attempts, r.restarted_instances,
+                                        r.failure_rate) for r in plan_failure_rates(log, AS_OF).collect()}
+    assert rates[("SALES", "PROD")] == (6, 0, 0, 2, 0.0)
+    assert rates[("STOCK", "TEST")] == (1, 1, 1, 0, 1.0)
+    assert rates[("HR", "TEST")] == (2, 0, 0, 0, 0.0)
+    summary = {(r.plan_name, r.context): r for r in restart_summary(log, AS_OF).collect()}
+    sales = summary[("SALES", "PROD")]
+    assert (sales.instances, sales.restarted, sales.max_attempt, sales.restarts) == (6, 2, 2, 2)
+    assert (sales.mean_gap_s, sales.max_gap_s, sales.late_restarts) == (7200.0, 12000, 0)
+    assert summary[("HR", "TEST")].mean_gap_s is None and summary[("HR", "TEST")].restarts == 0
