@@ -297,3 +297,16 @@ def test_failure_rates_and_restart_summary_by_hand(spark):
     assert (sales.instances, sales.restarted, sales.max_attempt, sales.restarts) == (6, 2, 2, 2)
     assert (sales.mean_gap_s, sales.max_gap_s, sales.late_restarts) == (7200.0, 12000, 0)
     assert summary[("HR", "TEST")].mean_gap_s is None and summary[("HR", "TEST")].restarts == 0
+
+
+def test_baselines_by_hand(spark):
+    from planwatch.operators.baselines import job_history_stats, plan_baseline
+
+    log = build_log(spark)
+    plans = {(r.plan_name, r.context): (r.total_sum, r.instances, r.mean_s) for r in plan_baseline(log).collect()}
+    assert plans == {("SALES", "PROD"): (14100, 3, 4700.0), ("HR", "TEST"): (61, 1, 61.0)}
+    jobs = {(r.session_name, r.context): tuple(r)[2:] for r in job_history_stats(log).collect()}
+    assert jobs[("extract", "PROD")] == (3, 3, 1800, 600.0, 300, 900)
+    assert jobs[("merge", "PROD")] == (2, 2, 6600, 3300.0, 3000, 3600)
+    assert jobs[("extract", "TEST")] == (1, 1, 150, 150.0, 150, 150)
+    assert ("audit", "PROD") not in jobs  # failed sessions are not history
