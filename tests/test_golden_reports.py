@@ -310,3 +310,21 @@ def test_baselines_by_hand(spark):
     assert jobs[("merge", "PROD")] == (2, 2, 6600, 3300.0, 3000, 3600)
     assert jobs[("extract", "TEST")] == (1, 1, 150, 150.0, 150, 150)
     assert ("audit", "PROD") not in jobs  # failed sessions are not history
+
+
+def test_last_failure_and_step_minutes_by_hand(spark):
+    from planwatch.operators.activity import last_failure
+    from planwatch.operators.baselines import step_minutes
+
+    log = build_log(spark)
+    failures = {r.instance_id: (r.last_failure_at, r.failed_sessions) for r in last_failure(log).collect()}
+    assert failures == {
+        2: (ts("03-01 01:15:00"), 1),
+        4: (ts("03-02 06:00:00"), 1),
+        5: (ts("03-02 09:00:30"), 2),  # two failures at the same moment, one row
+    }
+    minutes = {(r.instance_id, r.step_id): (r.duration_s, r.step_min) for r in step_minutes(log).collect()}
+    assert minutes == {
+        (1, 1): (600, 10), (1, 2): (3000, 50), (2, 1): (900, 15), (2, 2): (3600, 60),
+        (3, 1): (300, 5), (3, 2): (5400, 90),
+    }
