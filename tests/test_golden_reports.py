@@ -328,3 +328,15 @@ def test_last_failure_and_step_minutes_by_hand(spark):
         (1, 1): (600, 10), (1, 2): (3000, 50), (2, 1): (900, 15), (2, 2): (3600, 60),
         (3, 1): (300, 5), (3, 2): (5400, 90),
     }
+
+
+def test_parallel_failure_alerts_by_hand(spark):
+    from planwatch.operators.activity import instance_status, parallel_failure_alerts
+
+    log = build_log(spark)
+    alerts = [(r.instance_id, r.last_failure_at, r.failed_jobs) for r in parallel_failure_alerts(log, AS_OF).collect()]
+    assert alerts == [(5, ts("03-02 09:00:30"), "audit; notify")]
+    status = {r.instance_id: (r.status_label, r.escalated) for r in instance_status(log, AS_OF).collect()}
+    assert status[5] == ("ERROR", True)
+    assert status[4] == ("Running", False)  # its failure came before the restart
+    assert status[9] == ("Running", False)  # the step failed but its session still runs
