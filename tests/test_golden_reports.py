@@ -340,3 +340,17 @@ def test_parallel_failure_alerts_by_hand(spark):
     assert status[5] == ("ERROR", True)
     assert status[4] == ("Running", False)  # its failure came before the restart
     assert status[9] == ("Running", False)  # the step failed but its session still runs
+
+
+def test_retries_and_timeline_by_hand(spark):
+    from planwatch.operators.steps import instance_step_timeline, step_retry_report
+
+    log = build_log(spark)
+    retries = {(r.instance_id, r.step_id): tuple(r)[2:] for r in step_retry_report(log).collect()}
+    assert retries == {
+        (2, 2): ("merge", 2, 1, 300, "D"),
+        (4, 1): ("extract", 2, 1, 600, "R"),
+    }
+    timeline = {(r.instance_id, r.step_id): tuple(r)[2:] for r in instance_step_timeline(log).collect()}
+    assert timeline[(4, 1)] == (2, 1, ts("03-02 06:00:00"), ts("03-02 06:10:00"), 600, "R")
+    assert timeline[(5, 2)] == (1, 0, ts("03-02 09:00:30"), None, None, "R")
