@@ -22,3 +22,15 @@ def text_groups(column: pa.BinaryArray, size: int) -> Iterator[tuple[int, bytes,
         if offsets[end] > offsets[row]:
             yield row, data.slice(offsets[row], offsets[end] - offsets[row]).to_pybytes(), offsets[row:end] - offsets[row]
         row = end
+
+
+def joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows`` rows, except for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.num_rows for x in held) >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()

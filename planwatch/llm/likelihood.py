@@ -21,10 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planwatch.llm.batches import joined
 from planwatch.llm.lattice import Pieces, Trie, cut, default_vocabulary, rank_scores, read_vocabulary, word_log_probabilities
 from planwatch.llm.tables import store
 
 _FLUSH = 1_000_000
+#: Words in one trie: more of them share more work.
+_TRIE_WORDS = 100_000
 
 
 def _words(text: pa.Scalar) -> list[bytes]:
@@ -59,7 +62,7 @@ def _spelled(words: list[bytes]) -> list[bytes]:
     return [b" " + word for word in words]
 
 
-def fit_pieces(words: DataFrame, names: list[bytes], texts: int, rounds: int = 4) -> np.ndarray:
+def fit_pieces(words: DataFrame, names: list[bytes], texts: int, rounds: int = 3) -> np.ndarray:
     """Log probabilities of the pieces, leaving room for the end of ``texts`` texts.
 
     Each round counts how often every piece is expected in the words under the
@@ -70,7 +73,7 @@ def fit_pieces(words: DataFrame, names: list[bytes], texts: int, rounds: int = 4
 
         def expect(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
             pieces, total = Pieces(names, scores), np.zeros(len(names))
-            for batch in batches:
+            for batch in joined(batches, _TRIE_WORDS):
                 weights: Counter[bytes] = Counter()
                 for word, count in zip(_spelled(batch.column(0).to_pylist()), batch.column(1).to_pylist(), strict=True):
                     for part in cut(word):
@@ -89,7 +92,7 @@ def fit_pieces(words: DataFrame, names: list[bytes], texts: int, rounds: int = 4
 
 
 def score_texts(
-    docs: DataFrame, training: Column, vocabulary: str | None = None, rounds: int = 4, common_words: int = 200_000
+    docs: DataFrame, training: Column, vocabulary: str | None = None, rounds: int = 3, common_words: int = 200_000
 ) -> DataFrame:
     """One row per document with its log10 probability under the subword model and under word counts.
 
@@ -110,7 +113,7 @@ def score_texts(
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(names, scores)
-        for batch in batches:
+        for batch in joined(batches, _TRIE_WORDS):
             found = word_log_probabilities(_spelled(batch.column(0).to_pylist()), pieces) / math.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["word", "count", "log_p"])
 
