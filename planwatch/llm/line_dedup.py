@@ -80,11 +80,12 @@ class LineRuns:
             self.spark.sql(f"DROP TABLE {table}")
 
     def _rows(self, runs: list[tuple[str, str]]) -> DataFrame:
-        return self.spark.read.parquet(*[path for _, path in runs])
+        return self.spark.read.schema(self.schema).parquet(*[path for _, path in runs])
 
     def _write(self, holders: DataFrame) -> tuple[str, str]:
         table, path = f"line_run_{uuid.uuid4().hex}", run_path(self.spark, "line-run")
         rows = holders.select(*KEY, "holder").repartition(self.buckets, *KEY)
+        self.schema = rows.schema
         rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", path).saveAsTable(table)
         return table, path
 
