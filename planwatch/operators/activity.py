@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from planwatch.functions.labels import seconds_between
 from planwatch.functions.status import decode_status, escalated
 from planwatch.operators.attempts import clock, instance_summary
+from planwatch.scratch import stored
 from planwatch.sources.run_log import RunLog, scan_sessions, scan_step_logs
 
 STEP_SESSION_COLUMNS = [
@@ -43,9 +44,11 @@ def step_sessions(log: RunLog, instances: DataFrame | None = None) -> DataFrame:
     else:
         # Narrow both tables to the chosen instances before removing copies,
         # so the shuffles carry only the rows the caller needs.
-        raw_links = log.step_logs.filter(F.col("session_id").isNotNull()).join(
+        # The links are stored as a table, so that Spark knows how few they are
+        # and need not shuffle all sessions to find theirs.
+        raw_links = stored(log.step_logs.filter(F.col("session_id").isNotNull()).join(
             instances.select("instance_id"), "instance_id", "left_semi"
-        )
+        ), "step-links")
         links = raw_links if log.copy_free else raw_links.dropDuplicates()
         sessions = log.sessions.join(raw_links.select("session_id"), "session_id", "left_semi")
         sessions = sessions if log.copy_free else sessions.dropDuplicates()

@@ -179,8 +179,13 @@ def test_late_start_report_against_brute_force(spark, data_root):
     for key, members in groups.items():
         if key not in usual:
             continue
-        values = [s for _, s in members]
-        assert _rank_ok(values, usual[key], 0.5, len(values))
+        turns = [2 * math.pi * s / 86400 for _, s in members]
+        anchor = math.atan2(sum(map(math.sin, turns)), sum(map(math.cos, turns))) * 86400 / (2 * math.pi)
+
+        def away(s, anchor=round(anchor)):
+            return (s - anchor + 43200) % 86400 - 43200
+
+        assert _rank_ok([away(s) for _, s in members], away(usual[key]), 0.5, len(members))
         for iid, start in members:
             late = (start - usual[key] + 43200) % 86400 - 43200
             assert (iid in got) == (late // 60 > 60), (key, iid)
@@ -188,6 +193,28 @@ def test_late_start_report_against_brute_force(spark, data_root):
                 assert got[iid].minutes_late == late // 60
 
 
+def test_usual_start_around_midnight(spark):
+    """Starts spread evenly from 22:00 to 02:00 have their usual start near midnight."""
+    from planwatch.operators.punctuality import usual_starts
+
+    rows = [("night", None, (79200 + 144 * i) % 86400) for i in range(101)] + [("noon", "PROD", s) for s in (43100, 43200, 50000)]
+    got = {r.plan_name: r for r in usual_starts(spark.createDataFrame(rows, "plan_name string, context string, start_s int")).collect()}
+    assert got["night"].instances == 101 and (got["night"].usual_s + 43200) % 86400 - 43200 in range(-150, 151)
+    assert got["noon"].usual_s == 43200
+
+
+def test_positions_of_a_large_group(spark):
+    """More rows than Spark samples exactly still get the positions of a plain window."""
+    from pyspark.sql import Window
+
+    from planwatch.plans.digest import ranked_within
+
+    rows = spark.range(400_000).select(F.lit("PROD").alias("context"), F.xxhash64("id").alias("at"), "id")
+    ranked = ranked_within(rows, "context", ["at", "id"], "position")
+    plain = F.row_number().over(Window.partitionBy("context").orderBy("at", "id"))
+    assert ranked.count() == 400_000 and ranked.withColumn("plain", plain).where("plain <> position").count() == 0
+
+
 def test_failure_streaks_against_brute_force(spark, data_root):
     from collections import defaultdict
 
