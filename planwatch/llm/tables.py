@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planwatch.scratch import run_path
+from planwatch.scratch import stored as store
+
+__all__ = ["WHITE", "ascii_lower", "let", "store", "strip", "with_columns_of", "with_text", "words"]
 
 #: White space that separates words, as the body of a regular expression class.
 WHITE = r"\x20\x09-\x0D"
@@ -15,17 +17,6 @@ _WHITE_CHARS = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` once below the shared checkpoint folder and reads it back.
-
-    Later steps then read stored rows (a lost executor costs one re-read) and
-    Spark plans them from the table's real size.
-    """
-    path = run_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body).getItem(0)
