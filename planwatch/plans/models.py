@@ -11,10 +11,10 @@ the same context, and the totals of the previous three.  On held-out later
 instances it beats predicting each plan's mean.  Predictions cover running
 and waiting instances.
 
-*Failure risk*: logistic regression on whether a finished instance ended in
-error, from its plan and context, start hour, restarts, and what its job
-sessions had done: sessions run, sessions failed and the share failed.
-Running instances are scored with the sessions seen so far.
+*Failure risk*: logistic regression on whether an attempt ended in error, from
+its plan and context, start hour and restarts, how long it had been running and
+what its job sessions had done.  Past attempts are seen as of a moment during
+their run, with only what was known then, just as running ones are at the clock.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from planwatch.functions.labels import seconds_between
 from planwatch.operators.activity import step_sessions
-from planwatch.operators.attempts import clock, instance_summary
+from planwatch.operators.attempts import attempt_rows, clock, instance_summary
 from planwatch.sources.run_log import RunLog
 
 LAGS = 3
@@ -194,61 +194,74 @@ def plan_duration_forecast(log: RunLog, as_of) -> DataFrame:
     )
 
 
+def attempt_moments(log: RunLog, as_of) -> DataFrame:
+    """Finished and running attempts, each with a moment (``known_at``) at which it was still running.
+
+    Running attempts are seen at the clock.  A finished one is seen at a moment
+    of its run that a hash picks, and weighs as much as it ran long: together
+    they are like the attempts one meets running at any time.
+    """
+    now, code = clock(as_of), F.trim("status")
+    length = seconds_between("started_at", "ended_at")
+    finished = code.isin("D", "E", "M") & (F.col("ended_at") <= now) & (length > 0)
+    at = F.floor(F.pmod(F.xxhash64("instance_id", "attempt"), F.lit(10_000)) / 10_000 * length).cast("int")
+    return attempt_rows(log).filter(F.col("started_at") <= now).filter(
+        finished | ((code == "R") & F.col("is_latest"))
+    ).select(
+        "instance_id", "attempt", "plan_name", "context", "started_at",
+        F.when(code == "R", now).otherwise(F.timestamp_add("SECOND", at, "started_at")).alias("known_at"),
+        F.when(code == "R", 1.0).otherwise(length.cast("double")).alias("weight"),
+        (code != "R").alias("finished"),
+        (code == "E").cast("double").alias("label"),
+    )
+
+
 def risk_features(log: RunLog, as_of) -> DataFrame:
-    """One row per instance started by the clock, with what its sessions have done."""
-    now = clock(as_of)
-    summary = instance_summary(log, as_of).filter(F.col("first_started_at") <= now)
-    links = step_sessions(log)
-    per_instance = links.groupBy("instance_id").agg(
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct(F.when(F.col("session_status") == "E", F.col("session_id"))).alias("failed"),
+    """One row per attempt of :func:`attempt_moments` with what was known of it at its moment."""
+    moments = attempt_moments(log, as_of)
+    sessions = step_sessions(log).select("instance_id", "session_id", "session_status", "began_at", "updated_at").distinct()
+    key = ["instance_id", "attempt"]
+    failed = (F.col("session_status") == "E") & (F.col("updated_at") <= F.col("known_at"))
+    seen = (
+        moments.select(*key, "started_at", "known_at")
+        .join(sessions, "instance_id")
+        .filter(F.col("began_at").between(F.col("started_at"), F.col("known_at")))
+        .groupBy(*key)
+        .agg(F.count("*").alias("sessions_run"), F.count_if(failed).alias("sessions_failed"))
     )
-    joined = summary.join(per_instance, "instance_id", "left").fillna(0, ["sessions", "failed"])
-    code = F.trim("status")
-    return joined.select(
-        "instance_id",
-        "plan_name",
-        "context",
-        "status",
-        "last_attempt",
-        F.coalesce("plan_name", F.lit("?")).alias("plan"),
-        F.coalesce("context", F.lit("?")).alias("ctx"),
-        F.hour("first_started_at").cast("double").alias("start_hour"),
-        (F.col("last_attempt") - 1).cast("double").alias("restarts"),
-        F.col("sessions").cast("double").alias("sessions_run"),
-        F.col("failed").cast("double").alias("sessions_failed"),
-        F.try_divide(F.col("failed").cast("double"), F.col("sessions").cast("double")).alias("failed_share"),
-        seconds_between("first_started_at", now).cast("double").alias("age_s"),
-        code.isin("D", "E", "M").alias("finished"),
-        (code == "E").cast("double").alias("label"),
-    ).fillna(0.0, ["failed_share"])
+    return moments.join(seen, key, "left").fillna(0, ["sessions_run", "sessions_failed"]).withColumns({
+        "plan": F.coalesce("plan_name", F.lit("?")),
+        "ctx": F.coalesce("context", F.lit("?")),
+        "start_hour": F.hour("started_at").cast("double"),
+        "restarts": (F.col("attempt") - 1).cast("double"),
+        "log_age": F.log1p(seconds_between("started_at", "known_at").cast("double")),
+        "log_sessions": F.log1p("sessions_run"),
+        "any_failed": (F.col("sessions_failed") > 0).cast("double"),
+    })
 
 
 def train_risk_model(features: DataFrame):
-    """Fits the failure model on finished instances."""
-    train = features.filter("finished")
+    """Fits the failure model on finished attempts."""
     stages, encoded = _categorical(["plan", "ctx"])
     onehot = OneHotEncoder(inputCols=encoded, outputCols=[f"{c}_vec" for c in encoded], handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in encoded] + ["start_hour", "restarts", "sessions_run", "sessions_failed",
-                                                   "failed_share"],
+        inputCols=[f"{c}_vec" for c in encoded] + ["start_hour", "restarts", "log_age", "log_sessions", "any_failed"],
         outputCol="features",
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=stages + [onehot, assembler, lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.01)
+    return Pipeline(stages=stages + [onehot, assembler, lr]).fit(features.filter("finished"))
 
 
 def failure_risk_model(log: RunLog, as_of) -> DataFrame:
-    """Chance that each running instance ends in error, from the sessions seen so far."""
+    """Chance that the running attempt of each running instance ends in error, from what is known at the clock."""
     features = risk_features(log, as_of)
     model = train_risk_model(features)
-    running = features.filter(F.trim("status") == "R")
-    return model.transform(running).select(
+    return model.transform(features.filter("NOT finished")).select(
         "instance_id",
         "plan_name",
         "context",
-        "last_attempt",
-        F.col("sessions_run").cast("long").alias("sessions_run"),
-        F.col("sessions_failed").cast("long").alias("sessions_failed"),
+        F.col("attempt").alias("last_attempt"),
+        "sessions_run",
+        "sessions_failed",
         vector_to_array("probability")[1].alias("failure_probability"),
     )

@@ -41,14 +41,34 @@ def test_duration_forecast_beats_plan_mean_on_later_instances(spark, data_root):
     assert model_err <= naive_err * 1.02, (model_err, naive_err)
 
 
-def test_failure_risk_ranks_failures_on_later_instances(spark, data_root):
-    log = open_run_log(spark, str(data_root / "sf0.01"))
-    features = risk_features(log, AS_OF).cache()
-    train, test = _split(features)
-    model = train_risk_model(train)
-    scored = model.transform(test.filter("finished"))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    assert auc > 0.75, auc
+def test_failure_risk_beats_past_failure_rates_on_later_attempts(spark, data_root):
+    log = open_run_log(spark, str(data_root / "sf0.1"))
+    features = risk_features(log, AS_OF).filter("finished").cache()
+    cut = F.lit(SPLIT).cast("timestamp_ntz")
+    train, test = features.filter(F.col("started_at") < cut), features.filter(F.col("started_at") >= cut)
+    rates = train.groupBy("plan", "ctx").agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("rate"))
+    scored = train_risk_model(train).transform(test).join(rates, ["plan", "ctx"], "left").fillna(0.0, ["rate"])
+
+    def auc(column):
+        return BinaryClassificationEvaluator(labelCol="label", weightCol="weight", rawPredictionCol=column).evaluate(scored)
+
+    assert auc("rawPrediction") > auc("rate") + 0.02, (auc("rawPrediction"), auc("rate"))
+
+
+def test_failure_risk_sees_nothing_after_its_moment(spark, data_root):
+    log = open_run_log(spark, str(data_root / "sf0.001"))
+    want = {(r.instance_id, r.attempt): r for r in risk_features(log, AS_OF).collect()}
+    ends = {key: r.known_at for key, r in want.items()}
+    sessions = {r.session_id: r for r in log.sessions.collect()}
+    linked = {}
+    for r in log.step_logs.collect():
+        if r.session_id in sessions:
+            linked.setdefault(r.instance_id, set()).add(r.session_id)
+    for (instance, attempt), row in want.items():
+        known = [sessions[s] for s in linked.get(instance, ()) if sessions[s].began_at
+                 and row.started_at <= sessions[s].began_at <= ends[instance, attempt]]
+        assert row.sessions_run == len(known)
+        assert row.sessions_failed == sum(s.status == "E" and s.updated_at <= row.known_at for s in known)
 
 
 def test_anomaly_detector_finds_injected_outliers(spark, data_root):
