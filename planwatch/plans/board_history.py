@@ -2,10 +2,10 @@
 
 Each clock in a list is processed in ascending order: the board at that clock
 is upserted into a table keyed by instance, so an instance keeps the row of
-the latest board it appeared on, with ``boarded_at`` saying which.  Each
-merge commits a version of the table numbered by its clock, so the latest
-version records how far the merge got: a restart skips clocks at or before
-it, and merging a clock twice changes nothing.
+the latest board it appeared on, with ``boarded_at`` saying which.  Every
+merged clock is recorded beside the table, and a restart skips those.  Clocks
+may come in any order over several runs: a row is only replaced by one of a
+later board, so merging a clock twice changes nothing either.
 
 The parts of a board that do not depend on the clock (the latest attempt of
 every instance, plans' usual times and jobs' history) are computed once and
@@ -17,7 +17,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from planwatch.operators.activity import step_sessions
 from planwatch.operators.attempts import clock, latest_attempts, summarize
@@ -47,16 +49,29 @@ def hourly_clocks(start, end) -> list[dt.datetime]:
     return out
 
 
-def _version(as_of: dt.datetime) -> int:
-    return int((as_of - dt.datetime(1970, 1, 1)).total_seconds())
+def merged_clocks(spark: SparkSession, target: str) -> set[dt.datetime]:
+    """The clocks whose boards ``target`` already holds."""
+    schema = StructType([StructField("as_of", TimestampNTZType())])
+    return {row.as_of for row in store.read_store(spark, f"{target}/clocks", schema).collect()}
+
+
+def _merge(rows: DataFrame, as_of: dt.datetime, target: str) -> None:
+    """Upserts one board, except for instances that ``target`` knows from a later one, and records its clock."""
+    spark = rows.sparkSession
+    known = store.read_latest(spark, target, MERGED_SCHEMA)
+    later = known.filter(F.col("boarded_at") > clock(as_of)).select("instance_id")
+    version = (store.latest_version(spark, target) or 0) + 1
+    store.upsert(rows.join(later, "instance_id", "left_anti"), target, ["instance_id"], version)
+    seconds = int((as_of - dt.datetime(1970, 1, 1)).total_seconds())
+    store.append_batch(spark.range(1).select(clock(as_of).alias("as_of")), f"{target}/clocks", seconds)
 
 
 def board_history_merge(log: RunLog, clocks: Iterable, target: str, days_back: int = 1, hour: int = 23) -> DataFrame:
     """Upserts the board at every clock into ``target`` and returns the merged table."""
     spark = log.runs.sparkSession
     ordered = sorted({to_datetime(c) for c in clocks})
-    merged_up_to = store.latest_version(spark, target)
-    pending = [c for c in ordered if merged_up_to is None or _version(c) > merged_up_to]
+    merged = merged_clocks(spark, target)
+    pending = [c for c in ordered if c not in merged]
     if pending:
         latest = cut_lineage(latest_attempts(log))
         means = cut_lineage(plan_baseline(log).select("plan_name", "context", "mean_s"))
@@ -68,5 +83,5 @@ def board_history_merge(log: RunLog, clocks: Iterable, target: str, days_back: i
             recent = started_since(summarize(latest, as_of), as_of, days_back, hour)
             board = board_rows(log, recent, as_of, plan_means=means, history=history, links=links)
             rows = board.withColumn("boarded_at", clock(as_of)).select(*MERGED_COLUMNS)
-            store.upsert(rows, target, ["instance_id"], _version(as_of))
+            _merge(rows, as_of, target)
     return store.read_latest(spark, target, MERGED_SCHEMA).select(*MERGED_COLUMNS)

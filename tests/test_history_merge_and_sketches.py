@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import tempfile
 
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 from planwatch.operators import sketches
 from planwatch.operators.attempts import instance_summary
 from planwatch.plans.board import status_board
-from planwatch.plans.board_history import board_history_merge, hourly_clocks
+from planwatch.plans.board_history import board_history_merge, hourly_clocks, merged_clocks
 from planwatch.sources.loader import load_run_log
 from planwatch.sources.run_log import open_run_log, scan_sessions
-from planwatch.streaming import store
 
 CLOCKS = ["2025-11-30 06:00:00", "2025-11-30 18:00:00", "2025-12-01 00:00:00", "2025-12-01 06:00:00"]
 
@@ -27,10 +27,10 @@ def test_hourly_clocks():
 def test_board_merge_equals_latest_board_per_instance(spark, data_root):
     log = open_run_log(spark, str(data_root / "sf0.001"))
     target = tempfile.mkdtemp(prefix="planwatch-merge-") + "/board"
-    # Stop after two clocks, then resume with all four (the first two again).
-    board_history_merge(log, CLOCKS[:2], target)
+    # Merge the first and the last clock, then all four: the two between come late.
+    board_history_merge(log, [CLOCKS[0], CLOCKS[-1]], target)
     merged = board_history_merge(log, CLOCKS, target)
-    assert store.latest_version(spark, target) == 1764568800  # the last clock, in epoch seconds
+    assert merged_clocks(spark, target) == {dt.datetime.fromisoformat(c) for c in CLOCKS}
     want = {}
     for clock in CLOCKS:
         for row in status_board(log, clock).collect():
