@@ -58,16 +58,16 @@ def instance_summary(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> Da
     return attempts.instance_summary(_log(spark, source), as_of)
 
 
-def recent_instances(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
-    return selection.recent_instances(_log(spark, source), as_of)
+def recent_instances(spark: SparkSession, source: str, as_of=REPORT_CLOCK, days_back: int = 1, hour: int = 23) -> DataFrame:
+    return selection.recent_instances(_log(spark, source), as_of, days_back, hour)
 
 
-def instances_started_on(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
-    return selection.instances_started_on(_log(spark, source), as_of)
+def instances_started_on(spark: SparkSession, source: str, as_of=REPORT_CLOCK, days_ago: int = 1) -> DataFrame:
+    return selection.instances_started_on(_log(spark, source), as_of, days_ago)
 
 
-def recent_plan_status(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
-    return board_plan.recent_plan_status(_log(spark, source), as_of)
+def recent_plan_status(spark: SparkSession, source: str, as_of=REPORT_CLOCK, days_back: int = 1, hour: int = 23) -> DataFrame:
+    return board_plan.recent_plan_status(_log(spark, source), as_of, days_back, hour)
 
 
 def restart_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -154,10 +154,11 @@ def pending_steps(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataF
 # -- the three reports --------------------------------------------------------------
 
 
-def status_board(spark: SparkSession, source: str, as_of=REPORT_CLOCK, target: str | None = None) -> DataFrame:
+def status_board(spark: SparkSession, source: str, as_of=REPORT_CLOCK, target: str | None = None,
+                 days_back: int = 1, hour: int = 23) -> DataFrame:
     """Builds the board, publishes it as the table ``status_board`` and returns it as stored."""
     log = _log(spark, source)
-    recent = selection.started_since(attempts.instance_summary(log, as_of), as_of)
+    recent = selection.started_since(attempts.instance_summary(log, as_of), as_of, days_back, hour)
     board = board_plan.board_rows(log, recent, as_of)
     target = target or scratch.table_path(spark, "status_board")
     return board_plan.sort_board(sinks.publish_board(board, target))
@@ -184,8 +185,7 @@ def status_digest(spark: SparkSession, source: str, as_of=REPORT_CLOCK, sender:
     board = status_board(spark, source, as_of, board_target)
     message = digest_plan.status_digest(board, as_of, sender, recipients, cc, tolerance_s)
     outbox = outbox or scratch.table_path(spark, "digest_outbox")
-    sinks.digest_outbox(message, outbox)
-    return message
+    return sinks.digest_outbox(message, outbox)
 
 
 def _board(spark: SparkSession, source: str, as_of) -> DataFrame:
@@ -323,7 +323,8 @@ def robust_job_baseline(spark: SparkSession, source: str) -> DataFrame:
 
 # -- merges and streams ------------------------------------------------------------------------
 # Streaming jobs drain the exports present in ``source`` (files named
-# ``<table>*.parquet``) and stop; their folders are fresh per run.
+# ``<table>*.parquet``) and stop.  Given the ``work`` folder of an earlier run, a
+# job goes on from the progress saved there; otherwise it starts in a fresh one.
 
 
 BOARD_HISTORY_START = "2025-11-30 06:00:00"
@@ -336,34 +337,34 @@ def board_history_merge(spark: SparkSession, source: str, clocks=None, target: s
     return board_history.board_history_merge(_log(spark, source), clocks, target)
 
 
-def session_ingest_stream(spark: SparkSession, source: str) -> DataFrame:
-    work = scratch.run_path(spark, "session_ingest")
+def session_ingest_stream(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or scratch.run_path(spark, "session_ingest")
     ingest.session_ingest_stream(spark, source, f"{work}/sessions", f"{work}/checkpoint").awaitTermination()
     return ingest.read_ingested(spark, f"{work}/sessions")
 
 
-def running_sessions_stream(spark: SparkSession, source: str) -> DataFrame:
-    work = scratch.run_path(spark, "running_sessions_stream")
+def running_sessions_stream(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or scratch.run_path(spark, "running_sessions_stream")
     for query in links.running_sessions_stream(spark, source, f"{work}/result", work):
         query.awaitTermination()
     return links.read_running_sessions(spark, f"{work}/result")
 
 
-def failure_alert_stream(spark: SparkSession, source: str) -> DataFrame:
-    work = scratch.run_path(spark, "failure_alert_stream")
+def failure_alert_stream(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or scratch.run_path(spark, "failure_alert_stream")
     for query in links.failure_alert_stream(spark, source, f"{work}/result", work):
         query.awaitTermination()
     return links.read_failure_alerts(spark, f"{work}/result")
 
 
-def done_attempts_stream(spark: SparkSession, source: str) -> DataFrame:
-    work = scratch.run_path(spark, "done_attempts_stream")
+def done_attempts_stream(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or scratch.run_path(spark, "done_attempts_stream")
     tallies.done_attempts_stream(spark, source, f"{work}/result", work).awaitTermination()
     return tallies.read_tallies(spark, f"{work}/result")
 
 
-def board_stream(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
-    work = scratch.run_path(spark, "board_stream")
+def board_stream(spark: SparkSession, source: str, as_of=REPORT_CLOCK, work: str | None = None) -> DataFrame:
+    work = work or scratch.run_path(spark, "board_stream")
     board_streaming.board_stream(spark, source, f"{work}/board", work, as_of).awaitTermination()
     return board_plan.sort_board(sinks.read_target(spark, f"{work}/board"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from golden_log import AS_OF, build_log
@@ -21,7 +22,15 @@ def test_published_board_reads_back_equal_and_is_replaced(spark):
     assert stored.columns == BOARD_COLUMNS
     assert [tuple(r) for r in sort_board(stored).collect()] == [tuple(r) for r in board.collect()]
     sinks.publish_board(board.filter("context = 'TEST'"), target)
-    assert sinks.read_target(spark, target).count() == 4
+    assert sinks.read_board(spark, target).count() == 4
+    assert _rows(stored) == _rows(board), "a frame of the earlier board stays readable"
+
+
+def test_empty_digest_writes_nothing(spark):
+    outbox = tempfile.mkdtemp(prefix="planwatch-outbox-") + "/outbox"
+    message = status_digest(status_board(build_log(spark), AS_OF).limit(0), AS_OF, "a@example.com", "b@example.com")
+    assert sinks.digest_outbox(message, outbox).count() == 0
+    assert not os.path.exists(outbox)
 
 
 def test_outbox_only_grows(spark):
