@@ -9,14 +9,16 @@ operations for each depth and piece length.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-#: Longer words are cut, which bounds the depth of the trie.
-MAX_WORD = 64
+#: Longer words are first split where no piece can lie across, so that the trie stays shallow.
+_LONG_WORD = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def default_vocabulary() -> str:
@@ -41,11 +43,6 @@ def rank_scores(count: int) -> np.ndarray:
     return np.log(weights / weights.sum())
 
 
-def cut(word: bytes) -> list[bytes]:
-    """A word as parts of at most :data:`MAX_WORD` bytes."""
-    return [word[i : i + MAX_WORD] for i in range(0, len(word), MAX_WORD)]
-
-
 class Pieces:
     """A vocabulary that finds pieces by their hash; ``scores`` are log probabilities."""
 
@@ -67,6 +64,28 @@ class Pieces:
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return np.where(self.codes[at] == codes, self.ids[at], -1)
 
+    def parts(self, word: bytes) -> list[bytes]:
+        """A word, if long split at every place that no piece lies across.
+
+        Every spelling has a border at these places, so the spellings of the
+        word are exactly those of its parts, one after the other.
+        """
+        size = len(word)
+        if size <= _LONG_WORD:
+            return [word]
+        powers = np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size, _BASE))))
+        shrinking = np.cumprod(np.full(size, _INVERSE))
+        sums = np.cumsum((np.frombuffer(word, np.uint8).astype(np.uint64) + np.uint64(1)) * shrinking)
+        hashes = np.concatenate((np.zeros(1, np.uint64), sums)) * powers
+        across = np.zeros(size + 1, np.int64)
+        for length in self.lengths:
+            if 1 < length <= size:
+                start = np.flatnonzero(self.find(hashes[length:] - hashes[:-length] * powers[length]) >= 0)
+                across[start + 1] += 1
+                across[start + length] -= 1
+        borders = [0, *(np.flatnonzero(np.cumsum(across)[1:size] == 0) + 1).tolist(), size]
+        return [word[i:j] for i, j in itertools.pairwise(borders)]
+
 
 class Trie:
     """The prefixes of sorted distinct words, level by level, with the pieces that end at each.
@@ -77,37 +96,38 @@ class Trie:
 
     def __init__(self, words: Sequence[bytes], pieces: Pieces):
         self.words, self.pieces = words, pieces
-        size = np.array([len(w) for w in words])
+        size = np.array([len(w) for w in words], np.int64)
         data = np.frombuffer(b"".join(words), np.uint8)
         offset = np.concatenate(([0], np.cumsum(size)[:-1])).astype(np.int64)
-        self.end_depth, self.end_node = size, np.zeros(len(words), np.int64)
-        hashes, self.edges, self.nodes = [np.zeros(1, np.uint64)], [[]], [1]
-        node = np.zeros(len(words), np.int64)
-        at_depth = [node]
-        for depth in range(1, int(size.max(initial=0)) + 1):
-            alive = np.flatnonzero(size >= depth)
+        deepest = int(size.max(initial=0))
+        by_size = np.argsort(size, kind="stable")
+        self.ends = np.split(by_size, np.searchsorted(size[by_size], np.arange(1, deepest + 1)))
+        self.end_node = np.zeros(len(words), np.int64)
+        hashes, above, self.edges, self.nodes = [np.zeros(1, np.uint64)], [np.zeros(1, np.int64)], [[]], [1]
+        alive, node = np.arange(len(words)), np.zeros(len(words), np.int64)
+        for depth in range(1, deepest + 1):
+            longer = size[alive] >= depth
+            alive, node = alive[longer], node[longer]
             byte = data[offset[alive] + depth - 1]
             new = np.ones(len(alive), bool)
-            new[1:] = (node[alive[1:]] != node[alive[:-1]]) | (byte[1:] != byte[:-1])
-            up = node[alive[new]]
-            node = node.copy()
-            node[alive] = np.cumsum(new) - 1
-            at_depth.append(node)
-            word = alive[new]
-            hashes.append(hashes[-1][up] * _BASE + byte[new].astype(np.uint64) + np.uint64(1))
-            self.nodes.append(len(word))
-            edges = []
+            new[1:] = (node[1:] != node[:-1]) | (byte[1:] != byte[:-1])
+            above.append(node[new])
+            node = np.cumsum(new) - 1
+            hashes.append(hashes[-1][above[-1]] * _BASE + byte[new].astype(np.uint64) + np.uint64(1))
+            self.nodes.append(len(above[-1]))
+            edges, start, back = [], np.arange(len(above[-1])), 0
             for length in pieces.lengths:
                 if length > depth:
                     break
-                start = at_depth[depth - length][word]
+                while back < length:
+                    start, back = above[depth - back][start], back + 1
                 power = np.uint64(pow(int(_BASE), length, 1 << 64))
                 piece = pieces.find(hashes[depth] - hashes[depth - length][start] * power)
                 to = np.flatnonzero(piece >= 0)
-                edges.append((to, depth - length, start[to], piece[to]))
+                if len(to):
+                    edges.append((to, depth - length, start[to], piece[to]))
             self.edges.append(edges)
-            ends = alive[size[alive] == depth]
-            self.end_node[ends] = node[ends]
+            self.end_node[self.ends[depth]] = node[size[alive] == depth]
 
     def marginal(self) -> list[np.ndarray]:
         """For every node, the log of the summed probability of all ways to spell its prefix."""
@@ -140,7 +160,7 @@ class Trie:
         """
         forward, flow = self.marginal(), [np.zeros(n) for n in self.nodes]
         for depth in range(1, len(self.nodes)):
-            ends = self.end_depth == depth
+            ends = self.ends[depth]
             np.add.at(flow[depth], self.end_node[ends], weights[ends])
         counts = np.zeros(len(self.pieces.scores))
         for depth in range(len(self.nodes) - 1, 0, -1):
@@ -154,14 +174,28 @@ class Trie:
         """The value of each word's last node, of ``values`` by depth and node."""
         out = np.zeros(len(self.words), values[0].dtype)
         for depth in range(1, len(values)):
-            ends = self.end_depth == depth
+            ends = self.ends[depth]
             out[ends] = values[depth][self.end_node[ends]]
         return out
 
 
+def in_tries(parts: Iterable[bytes], pieces: Pieces, trie_bytes: int = 2_000_000) -> Iterator[Trie]:
+    """Tries that hold the distinct ``parts`` in order, each of about ``trie_bytes`` bytes at most or a single part."""
+    held, size = [], 0
+    for part in sorted(parts):
+        if held and size + len(part) > trie_bytes:
+            yield Trie(held, pieces)
+            held, size = [], 0
+        held.append(part)
+        size += len(part)
+    if held:
+        yield Trie(held, pieces)
+
+
 def word_log_probabilities(words: Sequence[bytes], pieces: Pieces) -> np.ndarray:
     """The natural log of the marginal probability of each word, over all its spellings; in any order of words."""
-    parts = sorted({part for word in words for part in cut(word)})
-    trie = Trie(parts, pieces)
-    known = dict(zip(parts, trie.at_ends(trie.marginal()).tolist(), strict=True))
-    return np.array([sum(known[part] for part in cut(word)) for word in words])
+    split = [pieces.parts(word) for word in words]
+    known: dict[bytes, float] = {}
+    for trie in in_tries({part for parts in split for part in parts}, pieces):
+        known.update(zip(trie.words, trie.at_ends(trie.marginal()).tolist(), strict=True))
+    return np.array([sum(map(known.__getitem__, parts)) for parts in split])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwatch.llm.batches import joined
-from planwatch.llm.lattice import Pieces, Trie, cut, default_vocabulary, rank_scores, read_vocabulary, word_log_probabilities
+from planwatch.llm.lattice import Pieces, default_vocabulary, in_tries, rank_scores, read_vocabulary, word_log_probabilities
 from planwatch.llm.tables import store
 
 _FLUSH = 1_000_000
@@ -76,10 +76,10 @@ def fit_pieces(words: DataFrame, names: list[bytes], texts: int, rounds: int = 3
             for batch in joined(batches, _TRIE_WORDS):
                 weights: Counter[bytes] = Counter()
                 for word, count in zip(_spelled(batch.column(0).to_pylist()), batch.column(1).to_pylist(), strict=True):
-                    for part in cut(word):
+                    for part in pieces.parts(word):
                         weights[part] += count
-                parts = sorted(weights)
-                total += Trie(parts, pieces).expected_pieces(np.array([weights[p] for p in parts], float))
+                for trie in in_tries(weights, pieces):
+                    total += trie.expected_pieces(np.array([weights[p] for p in trie.words], float))
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total[at])], ["piece", "n"])
 

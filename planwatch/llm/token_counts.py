@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planwatch.llm.lattice import Pieces, Trie, cut, default_vocabulary, rank_scores, read_vocabulary
+from planwatch.llm.lattice import Pieces, default_vocabulary, in_tries, rank_scores, read_vocabulary
 
 #: A word with the space before it, or a run of white space; together they are the whole text.
 PRE_TOKEN = re.compile(rb" ?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+?(?= [^\x20\x09-\x0D])|[\x20\x09-\x0D]+")
@@ -31,9 +31,11 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = sorted({part for word in words for part in cut(word)})
-        counts = dict(zip(parts, Trie(parts, self.pieces).best_counts().tolist(), strict=True))
-        self.known.update({word: sum(counts[part] for part in cut(word)) for word in words})
+        split = {word: self.pieces.parts(word) for word in words}
+        counts: dict[bytes, int] = {}
+        for trie in in_tries({part for parts in split.values() for part in parts}, self.pieces):
+            counts.update(zip(trie.words, trie.best_counts().tolist(), strict=True))
+        self.known.update({word: sum(map(counts.__getitem__, parts)) for word, parts in split.items()})
 
 
 def token_counts(docs: DataFrame, vocabulary: str | None = None, texts_at_once: int = 500) -> DataFrame:

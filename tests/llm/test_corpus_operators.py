@@ -23,7 +23,7 @@ from planwatch.llm.likelihood import score_texts
 from planwatch.llm.line_dedup import LINE_REPORT_SQL, drop_repeated_lines, line_report
 from planwatch.llm.mixing import TARGETS_SQL, mix_report, mix_sources
 from planwatch.llm.quality import TEXT_COUNTS_SQL, clean_documents, quality_report
-from planwatch.llm.token_counts import token_counts
+from planwatch.llm.token_counts import TokenCounter, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, holder string, copies string, row string"
 
@@ -193,6 +193,18 @@ def test_lattice_equals_all_spellings():
     assert np.isclose(sum(len(n) * e for n, e in zip(names, expected, strict=True)), sum(map(len, words)))
 
 
+def test_long_words_keep_all_spellings():
+    names = [b"x", b"a", b"b", b"ab", b"bxa"]
+    scores = lattice.rank_scores(len(names))
+    pieces = lattice.Pieces(names, scores)
+    for word in (b"x" * 63 + b"ab" + b"x" * 70, b"x" * 62 + b"abxab" + b"x" * 61 + b"ab"):
+        ways = spellings(word, dict(zip(names, scores, strict=True)))
+        assert np.allclose(lattice.word_log_probabilities([word], pieces), math.log(sum(math.exp(s) for s, _ in ways)))
+        assert TokenCounter(pieces).count([word]) == [-max((round(s, 9), -n) for s, n in ways)[1]]
+        assert b"".join(pieces.parts(word)) == word and b"ab" in b" ".join(pieces.parts(word))
+    assert pieces.parts(b"ab" * 40) == [b"ab"] * 40
+
+
 @pytest.fixture(scope="module")
 def vocabulary(tmp_path_factory):
     """A small made-up vocabulary file with every byte."""
