@@ -26,15 +26,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def read_vocabulary(path: str, max_piece: int = 16) -> list[bytes]:
-    """The pieces of a rank file (one Base64 piece and its rank a line), the most common first.
-
-    Pieces over ``max_piece`` bytes are left out; all of them can be spelled
-    with shorter ones, since every single byte is a piece.
-    """
+def read_vocabulary(path: str) -> list[bytes]:
+    """The pieces of a rank file (one Base64 piece and its rank a line), the most common first."""
     with open(path, encoding="ascii") as lines:
         ranked = sorted((int(rank), base64.b64decode(piece)) for piece, rank in map(str.split, filter(str.strip, lines)))
-    return [piece for _, piece in ranked if len(piece) <= max_piece]
+    return [piece for _, piece in ranked]
 
 
 def rank_scores(count: int) -> np.ndarray:

@@ -211,14 +211,15 @@ def vocabulary(tmp_path_factory):
     import base64
 
     path = tmp_path_factory.mktemp("vocabulary") / "ranks"
-    pieces = [b" ka", b"lo", b"mi", b"tu", b"re", b"san", *(bytes([i]) for i in range(256))]
+    pieces = [b" ka", b"lo", b"mi", b"tu", b"re", b"san", " несколько".encode(), *(bytes([i]) for i in range(256))]
     path.write_text("".join(f"{base64.b64encode(p).decode()} {i}\n" for i, p in enumerate(pieces)))
     return str(path)
 
 
 def test_token_counts(spark, docs, vocabulary):
-    rows = [(1, "x ka"), (2, " kalo\n\n"), (3, None), (4, "")]
-    assert found(token_counts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary), "doc_id", "n_tokens") == [(1, 2), (2, 4), (3, 0), (4, 0)]
+    rows = [(1, "x ka"), (2, " kalo\n\n"), (3, None), (4, ""), (5, "x несколько")]
+    counts = [(1, 2), (2, 4), (3, 0), (4, 0), (5, 2)]
+    assert found(token_counts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary), "doc_id", "n_tokens") == counts
     assert token_counts(docs, vocabulary).count() == docs.count()
 
 
