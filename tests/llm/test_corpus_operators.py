@@ -19,7 +19,7 @@ from planwatch.llm.chats import format_chats, learn_roles
 from planwatch.llm.components import components
 from planwatch.llm.decontamination import benchmark_passages, drop_contaminated
 from planwatch.llm.licences import licence_notices
-from planwatch.llm.likelihood import score_texts
+from planwatch.llm.likelihood import fit_pieces, score_texts
 from planwatch.llm.line_dedup import LINE_REPORT_SQL, drop_repeated_lines, line_report
 from planwatch.llm.mixing import TARGETS_SQL, mix_report, mix_sources
 from planwatch.llm.quality import TEXT_COUNTS_SQL, clean_documents, quality_report
@@ -235,6 +235,13 @@ def test_text_likelihood(docs, rows, vocabulary, common_words):
         assert got[i].held_out == (i % 3 == 0) and math.isclose(got[i].base_score, base, rel_tol=1e-9) and got[i].score < 0
 
 
+def test_pieces_are_fitted_in_four_rounds(spark):
+    names = [b" ka", b"lo", b"ka", b"kalo", *(bytes([i]) for i in range(256))]
+    words = spark.createDataFrame([(b"kalo", 5), (b"loka", 3), (b"ka", 2)], "word binary, count long")
+    assert np.allclose(fit_pieces(words, names, 4), fit_pieces(words, names, 4, rounds=4))
+    assert not np.allclose(fit_pieces(words, names, 4), fit_pieces(words, names, 4, rounds=3))
+
+
 def test_licence_notices(spark):
     rows = [(1, prose(1, 60) + "\nReleased under the MIT License.\n" + prose(2, 30)), (2, prose(3, 90)), (3, None), (4, "Licensed under CC BY-NC 4.0.")]
     rows += [(i, prose(i, 80)) for i in range(5, 40)]
