@@ -105,17 +105,19 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, texts_per_language: int = 2000) -> LanguageModel:
-    """Learns from the rows with a ``lang`` and a text.
+    """Learns from the distinct texts of the rows with a ``lang``.
 
-    Of a language with more than ``texts_per_language`` rows, about that many
-    are taken, chosen by a hash of the text; each is read whole.
+    Of a language with more than ``texts_per_language`` distinct texts, about
+    that many are taken, chosen by a hash of the text; each is read whole and
+    once, however many copies it has.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    rows = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
-    if not rows:
+    code = F.xxhash64("text")
+    distinct = {lang: n for lang, n in labelled.groupBy("lang").agg(F.count_distinct(code)).collect()}
+    if not distinct:
         return LanguageModel({})
-    shares = F.create_map(*[F.lit(x) for lang, n in rows.items() for x in (lang, min(1.0, texts_per_language / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20))
+    shares = F.create_map(*[F.lit(x) for lang, n in distinct.items() for x in (lang, min(1.0, texts_per_language / n))])
+    sample = labelled.where(F.pmod(code, F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

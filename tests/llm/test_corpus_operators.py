@@ -164,6 +164,15 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right.first()[0] > 0.97
 
 
+def test_language_of_few_texts_with_many_copies(spark):
+    """Copies neither hide a language nor weigh more than one text."""
+    once = [("en", prose(1, 40)), ("en", prose(2, 40)), ("xx", "zu wy qo. " * 9)]
+    copied = [row for row in once for _ in range(300)]
+    few, many = (language.learn_languages(spark.createDataFrame(x, "lang string, text string"), 3) for x in (once, copied))
+    assert few.languages == many.languages == ["en", "xx"]
+    assert np.array_equal(few.runs, many.runs) and np.allclose(few.table, many.table)
+
+
 def test_language_code_lengths_do_not_depend_on_neighbours(spark, docs):
     model = language.learn_languages(docs)
     alone = model.code_lengths(b"kalo mi.", np.zeros(1, np.int64))
