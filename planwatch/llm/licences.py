@@ -1,7 +1,7 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, on one line or wrapped over several.
 
 A multinomial logistic regression over hashed words and word pairs names the
-licence family of each paragraph, or none.  It learns from short standard
+licence family of each run of lines, or none.  It learns from short standard
 notices with words left out at random, and from ordinary paragraphs of the
 corpus.  How sure it must be is calibrated on paragraphs that it has not seen,
 and a notice of the predicted family must share its word pairs.
@@ -9,6 +9,9 @@ and a notice of the predicted family must share its word pairs.
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -64,7 +67,13 @@ ORDINARY = (
     "The new version of the file was released under pressure.",
     "A copy of the work is open to the public on Sunday.",
 )
+#: Words of notices that are common elsewhere too.
+_EVERYDAY = set("all and are be by can for in into is it may not of or that the this to use with you conditions creative except following free general international program provided public released source subject under version without work".split())
 _LABELS = [NONE, *NOTICES]
+#: A notice has a word on each of its lines, so it has no more lines than words.
+_MOST_LINES = max(len(text.split()) for texts in NOTICES.values() for text in texts)
+#: Characters between the first and the last line of a notice: twice the longest, for indents and comment signs.
+_MOST_BETWEEN = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
 
 
 def _terms(text: Column) -> Column:
@@ -95,6 +104,66 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
 
 
+def _telling_words(min_shared: float) -> list[str]:
+    """Words of which every text has one that shares ``min_shared`` of the terms of a standard notice.
+
+    Of each notice the rarest words are taken, the longest first, until the terms without them are too few.
+    """
+    telling: set[str] = set()
+    for text in (text for texts in NOTICES.values() for text in texts):
+        found = re.findall(r"[^\W_]+", text.lower())
+        terms = {(word,) for word in found} | set(itertools.pairwise(found))
+        left = terms
+        for word in sorted(set(found), key=lambda w: (w in _EVERYDAY, -len(w), w)):
+            if len(left) < min_shared * len(terms):
+                break
+            telling.add(word)
+            left = {term for term in left if word not in term}
+    return sorted(telling)
+
+
+def _runs(docs: DataFrame, min_shared: float) -> DataFrame:
+    """Runs of neighbouring lines that are not blank and can hold a notice, as ``text`` with their first line and length."""
+    telling = "(?i)(?:" + "|".join(_telling_words(min_shared)) + r")(?![\p{L}\p{N}])"
+
+    def runs(lines: Column, told: Column) -> Column:
+        def lengths(i: Column) -> Column:
+            """How many lines a run from line ``i`` can have."""
+            ahead = F.slice(lines, i + 1, F.lit(_MOST_LINES))
+            start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("between"), F.lit(0).alias("last"), F.lit(True).alias("open"))
+
+            def extend(seen: Column, line: Column) -> Column:
+                n, between = seen["n"], F.when(seen["n"] > 1, seen["between"] + seen["last"]).otherwise(0)
+                fits = seen["open"] & (between <= _MOST_BETWEEN) & line.rlike(r"[\p{L}\p{N}]")
+                more = F.struct((n + 1).alias("n"), between.alias("between"), F.char_length(line).alias("last"), F.lit(True).alias("open"))
+                return F.when(fits, more).otherwise(F.struct(n.alias("n"), between.alias("between"), seen["last"].alias("last"), F.lit(False).alias("open")))
+
+            return F.aggregate(ahead, start, extend)["n"]
+
+        def from_line(i: Column) -> Column:
+            some = let(lengths(i), lambda n: F.filter(F.sequence(F.lit(0), n), lambda k: (k > 0) & F.exists(F.slice(told, i + 1, k), lambda x: x)))
+            return F.transform(some, lambda k: F.struct(i.alias("first"), k.alias("n_lines"), F.array_join(F.slice(lines, i + 1, k), " ").alias("text")))
+
+        near = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.exists(F.slice(told, i + 1, F.lit(_MOST_LINES)), lambda x: x))
+        return F.flatten(F.transform(near, from_line))
+
+    found = let(F.split("text", "\n"), lambda lines: let(F.transform(lines, lambda x: x.rlike(telling)), lambda told: runs(lines, told)))
+    rows = docs.where(F.col("text").rlike(telling)).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return rows.select("row", "doc_id", F.inline(found))
+
+
+def _apart(found: Column) -> Column:
+    """The best of ``found`` runs that have no line in common."""
+
+    def add(kept: Column, run: Column) -> Column:
+        def meets(other: Column) -> Column:
+            return (other["first"] < run["first"] + run["n_lines"]) & (run["first"] < other["first"] + other["n_lines"])
+
+        return F.when(F.exists(kept, meets), kept).otherwise(F.concat(kept, F.array(run)))
+
+    return F.aggregate(F.sort_array(found), F.slice(found, 1, 0), add)
+
+
 def learn_licences(docs: DataFrame, ordinary_texts: int = 1000) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the probability a notice must reach.
 
@@ -115,21 +184,30 @@ def learn_licences(docs: DataFrame, ordinary_texts: int = 1000) -> tuple[Logisti
 
 
 def licence_notices(docs: DataFrame, min_shared: float = 0.6, ordinary_texts: int = 1000) -> DataFrame:
-    """One row per licence notice: document, paragraph (its line, from 0), family, probability and agreement.
-
-    ``shared`` is the share of words and word pairs of the closest standard
-    notice of the family that the paragraph has; below ``min_shared`` a
-    prediction is not confirmed and left out.  Null and empty texts have no
-    notice.
+    """One row per licence notice: document, paragraph (its first line, from 0), family, probability and agreement.
+
+    A notice can be wrapped over neighbouring lines.  ``shared`` is the share
+    of words and word pairs of the closest standard notice of the family that
+    its lines have; below ``min_shared`` a prediction is not confirmed and left
+    out.  Of runs with a line in common, the one with the most of these terms
+    is the notice; a further line must bring two of them.  Null and empty texts
+    have no notice.
     """
     model, least = learn_licences(docs, ordinary_texts)
-    rows = _paragraphs(docs).withColumn("terms", _terms(F.col("text")))
+    rows = _runs(docs, min_shared).withColumn("terms", _terms(F.col("text")))
     chances = vector_to_array("probability")
     scored = model.transform(_hashed(rows)).withColumn("chance", 1 - chances[0]).where(F.col("chance") >= least)
-    best = scored.select("doc_id", "paragraph", "terms", "chance", F.slice(chances, 2, len(NOTICES)).alias("families"))
+    best = scored.select("row", "doc_id", "first", "n_lines", "terms", "chance", F.slice(chances, 2, len(NOTICES)).alias("families"))
     family = F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position("families", F.array_max("families")).cast("int"))
     known = F.array(*[F.struct(F.lit(name).alias("family"), _terms(F.lit(text)).alias("terms")) for name, texts in NOTICES.items() for text in texts])
     same = F.filter(known, lambda notice: notice["family"] == F.col("family"))
-    shared = F.array_max(F.transform(same, lambda x: F.size(F.array_intersect(x["terms"], "terms")) / F.size(F.array_distinct(x["terms"]))))
-    confirmed = best.withColumn("family", family).withColumn("shared", shared).where(F.col("shared") >= min_shared)
-    return confirmed.select("doc_id", "paragraph", "family", F.col("chance").alias("probability"), "shared")
+
+    def agreement(notice: Column) -> Column:
+        both = F.size(F.array_intersect(notice["terms"], "terms"))
+        return F.struct((both / F.size(F.array_distinct(notice["terms"]))).alias("share"), both.alias("terms"))
+
+    confirmed = best.withColumn("family", family).withColumn("shared", F.array_max(F.transform(same, agreement))).where(F.col("shared.share") >= min_shared)
+    rank = (1.5 * (F.col("n_lines") - 1) - F.col("shared.terms")).alias("rank")
+    run = F.struct(rank, "n_lines", "first", "family", F.col("chance").alias("probability"), F.col("shared.share").alias("shared"))
+    notices = confirmed.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.collect_list(run).alias("found"))
+    return notices.select("doc_id", F.inline(_apart(F.col("found")))).select("doc_id", F.col("first").alias("paragraph"), "family", "probability", "shared")

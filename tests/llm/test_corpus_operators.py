@@ -258,6 +258,22 @@ def test_licence_notices(spark):
     assert found(notices, "doc_id", "paragraph", "family") == [(1, 5, "MIT"), (4, 0, "CC BY-NC")]
 
 
+def test_wrapped_licence_notices(spark):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions\nare met:"
+    )
+    rows = [(1, prose(1, 24) + "\n\n" + gpl), (2, bsd + "\n\n" + prose(2, 30)), (3, "Released under the MIT License.\nAll rights reserved.")]
+    rows += [(i, prose(i, 80)) for i in range(5, 40)]
+    notices = licence_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found(notices, "doc_id", "paragraph", "family") == [(1, 3, "GPL"), (2, 0, "BSD"), (3, 0, "MIT"), (3, 1, "all rights reserved")]
+
+
 def test_chats_recover_roles_without_markers(spark):
     """Made-up chat turns; in every fourth conversation the second marker is missing."""
     rows = []
