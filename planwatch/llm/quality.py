@@ -29,6 +29,14 @@ BOILERPLATE = (
     "terms of use",
 )
 
+#: Sentence marks of scripts other than Latin, Chinese and Japanese, as the body of a regular expression class.
+OTHER_MARKS = (
+    r"\u037E\u0387\u0589\u055C\u055E\u061B\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965"
+    r"\u0F0D-\u0F12\u104A\u104B\u1362\u1364-\u1368\u166E\u1735\u1736\u17D4-\u17D6\u1803\u1809\u1944\u1945\u1AA8-\u1AAB"
+    r"\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877"
+    r"\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFF0E\uFF1A\uFF1B\uFF61"
+)
+
 #: The counts of :func:`quality_report` stated in SQL (DuckDB) over a table ``documents``.
 TEXT_COUNTS_SQL = r"""
 WITH texts AS (
@@ -93,7 +101,7 @@ def is_prose(line: Column) -> Column:
     Navigation: at most one separator or symbol for every 20 characters.
     """
     length = F.char_length(line)
-    ends_sentences = line.rlike(r"[.!?:;…。！？]")
+    ends_sentences = line.rlike(r"[.!?:;…。！？]") | line.rlike(f"[{OTHER_MARKS}]")
     shouts = (length - F.char_length(F.replace(line, F.lit("!!"), F.lit("")))) * 10 > length
     listed = F.char_length(F.regexp_replace(line, r"[^#*$%&|<>•»]+", "")) * 20 > length
     furniture = (length < 120) & F.lower(line).rlike("|".join(BOILERPLATE))

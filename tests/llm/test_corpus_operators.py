@@ -85,6 +85,13 @@ def test_quality_keeps_prose_and_removes_page_furniture(spark):
     assert kept == {1: good, 2: good}
 
 
+def test_quality_keeps_sentences_of_other_scripts(spark):
+    """Made-up words between the sentence marks of Hindi, Urdu, Arabic, Armenian, Amharic, Khmer and Burmese."""
+    texts = [prose(i, 120).replace(".", mark) for i, mark in enumerate("।۔؟։።។။")]
+    kept = clean_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found(kept, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_mix_targets_equal_sql_and_are_met(docs, in_sql):
     report = mix_report(docs)
     expected = in_sql(TARGETS_SQL)
