@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planwatch.llm.alignment import alignment_report
 from planwatch.llm.decontamination import benchmark_passages
 from planwatch.llm.language import learn_languages, predict_languages
 from planwatch.llm.licences import licence_notices
@@ -12,8 +13,10 @@ from planwatch.llm.likelihood import score_texts
 from planwatch.llm.line_dedup import line_report
 from planwatch.llm.mixing import mix_report
 from planwatch.llm.near_dedup import near_duplicates
+from planwatch.llm.packing import pack_documents
 from planwatch.llm.quality import quality_report
 from planwatch.llm.token_counts import token_counts
+from planwatch.llm.vector_codes import compress_vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +73,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licence_notices(_documents(spark, folder))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code of every embedding, and how far it is from the vector."""
+    return compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment_report(_documents(spark, folder))
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    return pack_documents(_documents(spark, folder)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

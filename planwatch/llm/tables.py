@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from planwatch.scratch import stored as store
 
-__all__ = ["WHITE", "ascii_lower", "let", "store", "strip", "with_columns_of", "with_text", "words"]
+__all__ = ["WHITE", "ascii_lower", "let", "most_common", "store", "strip", "with_columns_of", "with_text", "words"]
 
 #: White space that separates words, as the body of a regular expression class.
 WHITE = r"\x20\x09-\x0D"
@@ -47,6 +47,22 @@ def with_columns_of(docs: DataFrame, extra: DataFrame, key: str) -> DataFrame:
     return docs.drop(*clashing).join(extra, key, "left")
 
 
+def most_common(counted: DataFrame, limit: int) -> DataFrame:
+    """Rows of ``counted`` with the highest ``count``, ``limit`` of them at most.
+
+    The lowest count that fits is taken from a histogram with eight steps for
+    every doubling, so that no task has to rank the rows.
+    """
+    level = F.floor(8 * F.log2(F.col("count") + 1))
+    room, lowest = limit, None
+    for step, rows in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        room -= rows
+        if room < 0:
+            break
+        lowest = step
+    return counted.where(F.lit(False) if lowest is None else level >= lowest)
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` in its own column order with a new text, and ``n_chars`` brought up to date where it exists."""
     changed = docs.withColumn("text", text)
