@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from planwatch.functions.health import health_class
 from planwatch.functions.labels import floor_hour, round_half_up, seconds_between
-from planwatch.functions.status import decode_status, escalated
+from planwatch.functions.status import escalate_status
 from planwatch.functions.text import error_signature
 from planwatch.operators.activity import last_failure, step_sessions
 from planwatch.operators.attempts import attempt_rows, clock, instance_summary, restart_gaps
@@ -28,9 +28,7 @@ def health_history(log: RunLog, as_of, tolerance_s: int = 1000) -> DataFrame:
     failures = last_failure(log).select("instance_id", "last_failure_at")
     baseline = plan_baseline(log).select("plan_name", "context", "mean_s")
     joined = summary.join(failures, "instance_id", "left").join(baseline, ["plan_name", "context"], "left")
-    label = F.when(escalated("status", "latest_started_at", "last_failure_at"), F.lit("ERROR")).otherwise(
-        decode_status("status")
-    )
+    label = escalate_status("status", "latest_started_at", "last_failure_at")
     rows = joined.select(
         "instance_id",
         "plan_name",
@@ -221,12 +219,16 @@ def stale_running_instances(log: RunLog, as_of, min_hours: int = 24) -> DataFram
     )
 
 
+def signed_failures(log: RunLog) -> DataFrame:
+    """Failed attempts that say why, with the normalised ``signature`` of their error."""
+    return scan_runs(log).filter(
+        (F.trim("status") == "E") & F.col("error_message").isNotNull() & ~F.col("error_message").rlike(r"^\s*$")
+    ).withColumn("signature", error_signature("error_message"))
+
+
 def error_signatures(log: RunLog) -> DataFrame:
     """Failed attempts grouped by plan and normalised error signature, with first and last sighting."""
-    failed = scan_runs(log).filter(
-        (F.trim("status") == "E") & F.col("error_message").isNotNull() & ~F.col("error_message").rlike(r"^\s*$")
-    )
-    return failed.groupBy("plan_name", error_signature("error_message").alias("signature")).agg(
+    return signed_failures(log).groupBy("plan_name", "signature").agg(
         F.count("*").alias("failures"),
         F.count_distinct("instance_id").alias("instances"),
         F.min("started_at").alias("first_seen"),
