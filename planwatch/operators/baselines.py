@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from planwatch.functions.labels import round_half_up
 from planwatch.operators.activity import step_sessions
 from planwatch.operators.attempts import attempt_rows
+from planwatch.operators.selection import filter_sessions
 from planwatch.sources.run_log import RunLog, scan_sessions
 
 # The step baseline as a plain pairing of every done-or-running link with every completed
@@ -66,9 +67,12 @@ def job_history_stats(log: RunLog) -> DataFrame:
     """Per (job name, context): completed sessions and their total, mean, least and greatest seconds.
 
     Completed means status exactly 'D', in a plan or standalone, at any time.
-    NULL context is its own group.
+    NULL context is its own group.  A log that brings its job history gives
+    that instead.
     """
-    done = scan_sessions(log, "session_name", "context", "status", "duration_s").filter(F.col("status") == "D")
+    if log.job_stats is not None:
+        return log.job_stats
+    done = filter_sessions(scan_sessions(log, "session_name", "context", "status", "duration_s"), ["D"])
     agg = done.groupBy("session_name", "context").agg(
         F.count("*").alias("done_sessions"),
         F.count("duration_s").alias("timed_sessions"),
