@@ -21,7 +21,11 @@ from planwatch.operators import (
     attempts,
     audit,
     baselines,
+    changes,
+    contention,
+    critical_path,
     history,
+    incidents,
     punctuality,
     selection,
     sketches,
@@ -31,13 +35,13 @@ from planwatch.operators import (
 from planwatch.plans import board as board_plan
 from planwatch.plans import board_history
 from planwatch.plans import digest as digest_plan
-from planwatch.plans import models
+from planwatch.plans import models, readiness
 from planwatch.plans import step_report as step_plan
 from planwatch.sources import sinks
 from planwatch.sources.loader import load_run_log as load_log_tables
 from planwatch.sources.run_log import open_run_log
 from planwatch.streaming import board as board_streaming
-from planwatch.streaming import ingest, links, tallies
+from planwatch.streaming import ingest, job_days, links, tallies
 
 # The moment the exported run log ends; reports are as of this clock by default.
 REPORT_CLOCK = "2025-12-01 06:00:00"
@@ -363,6 +367,12 @@ def done_attempts_stream(spark: SparkSession, source: str, work: str | None = No
     return tallies.read_tallies(spark, f"{work}/result")
 
 
+def job_daily_history(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or scratch.run_path(spark, "job_daily_history")
+    job_days.job_days_stream(spark, source, f"{work}/days", work).awaitTermination()
+    return job_days.read_job_days(spark, f"{work}/days")
+
+
 def board_stream(spark: SparkSession, source: str, as_of=REPORT_CLOCK, work: str | None = None) -> DataFrame:
     work = work or scratch.run_path(spark, "board_stream")
     board_streaming.board_stream(spark, source, f"{work}/board", work, as_of).awaitTermination()
@@ -397,3 +407,46 @@ def late_start_report(spark: SparkSession, source: str, as_of=REPORT_CLOCK, tole
 
 def job_failure_streaks(spark: SparkSession, source: str, min_length: int = 2) -> DataFrame:
     return streaks.job_failure_streaks(_log(spark, source), min_length)
+
+
+def missed_plan_starts(spark: SparkSession, source: str, as_of=REPORT_CLOCK, hour: int = 23) -> DataFrame:
+    return punctuality.missed_plan_starts(_log(spark, source), as_of, hour)
+
+
+def morning_readiness(spark: SparkSession, source: str, as_of=REPORT_CLOCK, hour: int = 23) -> DataFrame:
+    return readiness.morning_readiness(_log(spark, source), as_of, hour)
+
+
+# -- causes and changes -----------------------------------------------------------------------------
+
+
+def failure_incidents(spark: SparkSession, source: str, gap_s: int = 3600) -> DataFrame:
+    return incidents.failure_incidents(_log(spark, source), gap_s)
+
+
+def restart_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    return incidents.restart_outcomes(_log(spark, source))
+
+
+def instance_critical_path(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
+    return critical_path.instance_critical_path(_log(spark, source), as_of)
+
+
+def late_run_causes(spark: SparkSession, source: str, as_of=REPORT_CLOCK, tolerance_s: int = 1000) -> DataFrame:
+    return critical_path.late_run_causes(_log(spark, source), as_of, tolerance_s)
+
+
+def plan_overlap(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
+    return contention.plan_overlap(_log(spark, source), as_of)
+
+
+def plan_step_order(spark: SparkSession, source: str) -> DataFrame:
+    return contention.plan_step_order(_log(spark, source))
+
+
+def job_duration_shift(spark: SparkSession, source: str) -> DataFrame:
+    return changes.job_duration_shift(_log(spark, source))
+
+
+def plan_definition_changes(spark: SparkSession, source: str, as_of=REPORT_CLOCK) -> DataFrame:
+    return changes.plan_definition_changes(_log(spark, source), as_of)

@@ -32,6 +32,8 @@ class RunLog:
 
     ``copy_free`` says the tables hold no repeated rows (they were written by
     the loader), so scans skip removing copies and the shuffle that costs.
+    ``job_stats`` is the duration history of all jobs where it is kept up to
+    date elsewhere; reports then don't compute it from the sessions.
     """
 
     runs: DataFrame
@@ -40,6 +42,7 @@ class RunLog:
     instances: DataFrame
     steps: DataFrame
     copy_free: bool = False
+    job_stats: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -47,6 +50,9 @@ class RunLog:
     def with_table(self, name: str, df: DataFrame) -> "RunLog":
         return replace(self, **{name: df})
 
+    def with_job_stats(self, stats: DataFrame) -> "RunLog":
+        return replace(self, job_stats=stats)
+
 
 def _blank_to_null(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Turns '' into NULL in every text column except those in ``keep``."""
