@@ -50,6 +50,9 @@ def test_compat_labels_print_bare_units(spark):
     assert rows[11].elapsed_label == "hh : mi"
     assert rows[5].baseline_label == "hh : mi"
     assert rows[3].elapsed_label == "1hh : 35mi"
+    # Instances without a running job have no number to leave a unit for.
+    assert rows[3].running_age is None and rows[3].running_expected is None
+    assert rows[5].running_age == "60 mi"
 
 
 def test_stored_duration_on_running_restart_adds_to_live_time(spark):
