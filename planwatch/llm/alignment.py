@@ -16,8 +16,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, chain
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,12 @@ from planwatch.llm.tables import most_common, store
 
 #: A space between two words: both tokenizers always cut before it.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
-_MAX_KNOWN = 500_000
-_TEXTS_AT_ONCE = 500
+_MAX_KNOWN = 300_000
+_TEXTS_AT_ONCE = 250
+_WORDS_AT_ONCE = 2_000
 
-#: Tokens of both sides, the groups as text, and one code for every link; None where the tokens don't spell the word.
+#: Tokens of both sides, their groups, these as text (each with a semicolon), and one code for every link;
+#: None where the tokens don't spell the word.
 Aligned = tuple[int, int, int, str, bytes] | None
 
 
@@ -48,17 +50,27 @@ def token_bytes(bytes_json: str) -> dict[int, bytes]:
     return {i: bytes(letters[c] for c in token) for token, i in json.loads(bytes_json)["model"]["vocab"].items()}
 
 
-def token_ends(span_ends: Iterable[int], tokens: Sequence[bytes]) -> list[int]:
-    """The byte at which each token ends, from the byte at which its span ends.
+def _names(size: int, mark: str) -> np.ndarray:
+    """All ids in decimals with a mark behind."""
+    return np.array([f"{i}{mark}" for i in range(size)], object)
 
-    Tokens that end inside a character have spans that overlap or are empty;
-    they are cut by the bytes they stand for.
-    """
-    out, at = [], 0
-    for end, token in zip(span_ends, tokens, strict=True):
-        at = end if end == at + len(token) else at + len(token)
-        out.append(at)
-    return out
+
+class Tokens:
+    """The tokens of one tokenizer for many words, one after the other."""
+
+    def __init__(self, ids: list[list[int]], span_ends: list[int], sizes: np.ndarray):
+        self.counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, int(self.counts.sum()))
+        self.span_ends, self.sizes = np.array(span_ends, np.int64), sizes
+
+    def ends(self, starts: np.ndarray, plain: np.ndarray) -> np.ndarray:
+        """The byte at which each token ends, for words that start at the bytes ``starts``.
+
+        In ``plain`` words a character is a byte and the spans are exact.  In
+        others a token can end inside a character, whose span then belongs to
+        several tokens; there the bytes that each token stands for decide.
+        """
+        return np.where(np.repeat(plain, self.counts), np.repeat(starts, self.counts) + self.span_ends, np.cumsum(self.sizes[self.ids]))
 
 
 class Aligner:
@@ -67,14 +79,17 @@ class Aligner:
     def __init__(self, bytes_json: str, pieces_model: bytes):
         self.a = Tokenizer.from_str(bytes_json)
         self.a.encode_special_tokens = True
-        self.a_bytes = token_bytes(bytes_json)
+        by_id = token_bytes(bytes_json)
+        self.a_bytes = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces_model)
         self.b_size = self.b.get_piece_size()
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b_size)))
         ]
-        self.code = np.dtype("<u4" if (max(self.a_bytes) + 1) * self.b_size <= 1 << 32 else "<u8")
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in side], np.int64) for side in (self.a_bytes, self.b_bytes))
+        self.names = {mark: _names(max(len(self.a_bytes), self.b_size), mark) for mark in ",|;"}
+        self.code = np.dtype("<u4" if len(self.a_bytes) * self.b_size <= 1 << 32 else "<u8")
         self.known: dict[str, Aligned] = {}
 
     def texts(self, texts: Sequence[str]) -> list[Aligned]:
@@ -82,7 +97,9 @@ class Aligner:
         split = [_BETWEEN_WORDS.split(" " + text) if text else [] for text in texts]
         if len(self.known) > _MAX_KNOWN:
             self.known.clear()
-        self._learn([word for word in set(chain.from_iterable(split)) if word not in self.known])
+        new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            self._learn(new[at : at + _WORDS_AT_ONCE])
         return [self._joined([self.known[word] for word in words]) for words in split]
 
     @staticmethod
@@ -90,32 +107,46 @@ class Aligner:
         if not words or None in words:
             return None
         n_a, n_b, groups, named, links = zip(*words, strict=True)
-        return sum(n_a), sum(n_b), sum(groups), ";".join(named), b"".join(links)
+        return sum(n_a), sum(n_b), sum(groups), "".join(named), b"".join(links)
 
     def _learn(self, words: list[str]) -> None:
         """Aligns new words, each with the space before it."""
-        in_a = self.a.encode_batch(words, add_special_tokens=False)
-        in_b = self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1) if words else []
-        for word, a, b in zip(words, in_a, in_b, strict=True):
-            self.known[word] = self._align(word, a.ids, [end for _, end in a.offsets], [(p.id, p.end) for p in b.pieces])
-
-    def _align(self, word: str, a: list[int], a_ends: list[int], b: list[tuple[int, int]]) -> Aligned:
-        whole, b_ids = word.encode(), [i for i, _ in b]
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        if not word.isascii():
-            starts = [0, *accumulate(len(c.encode()) for c in word)]
-            a_ends = [starts[end] for end in a_ends]
-        a_ends, b_ends = token_ends(a_ends, a_bytes), token_ends((end + 1 for _, end in b), b_bytes)
-        place_b = {end: i + 1 for i, end in enumerate(b_ends)}
-        named, links, from_a, from_b = [], [], 0, 0
-        for i, end in enumerate(a_ends, 1):
-            if (j := place_b.get(end)) is not None:
-                named.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b_ids[from_b:j]))}")
-                links.append(a[i - 1] * self.b_size + b_ids[j - 1])
-                from_a, from_b = i, j
-        return len(a), len(b), len(named), ";".join(named), np.array(links, self.code).tobytes()
+        a = [(x.ids, x.offsets) for x in self.a.encode_batch(words, add_special_tokens=False)]
+        b = [x.pieces for x in self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1)]
+        b_ids, spelled = [[piece.id for piece in pieces] for pieces in b], []
+        for i, word in enumerate(words):
+            in_bytes = word.encode()
+            if b"".join(map(self.a_bytes.__getitem__, a[i][0])) == in_bytes == b"".join(map(self.b_bytes.__getitem__, b_ids[i])):
+                spelled.append(i)
+            else:
+                self.known[word] = None
+        if spelled:
+            in_a = Tokens([a[i][0] for i in spelled], [end for i in spelled for _, end in a[i][1]], self.a_sizes)
+            in_b = Tokens([b_ids[i] for i in spelled], [piece.end + 1 for i in spelled for piece in b[i]], self.b_sizes)
+            self._align([words[i] for i in spelled], in_a, in_b)
+
+    def _align(self, words: list[str], a: Tokens, b: Tokens) -> None:
+        plain = np.fromiter(map(str.isascii, words), bool, len(words))
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        starts = np.concatenate(([0], word_ends[:-1]))
+        cuts, last_a, last_b = np.intersect1d(a.ends(starts, plain), b.ends(starts, plain), assume_unique=True, return_indices=True)
+
+        # Each group's A ids and then its B ids, all with the mark that follows.
+        group_a = np.searchsorted(last_a, np.arange(len(a.ids)))
+        group_b = np.searchsorted(last_b, np.arange(len(b.ids)))
+        written = np.empty(len(a.ids) + len(b.ids), object)
+        place_a = np.arange(len(a.ids)) + np.concatenate(([0], last_b + 1))[group_a]
+        place_b = np.arange(len(b.ids)) + last_a[group_b] + 1
+        written[place_a], written[place_b] = self.names[","][a.ids], self.names[","][b.ids]
+        written[place_a[last_a]], written[place_b[last_b]] = self.names["|"][a.ids[last_a]], self.names[";"][b.ids[last_b]]
+        links = (a.ids[last_a] * self.b_size + b.ids[last_b]).astype(self.code).tobytes()
+
+        groups = np.searchsorted(cuts, word_ends, side="right")
+        tokens, parts, from_token, from_group = np.cumsum(a.counts + b.counts).tolist(), written.tolist(), 0, 0
+        for word, n_a, n_b, token, group in zip(words, a.counts.tolist(), b.counts.tolist(), tokens, groups.tolist(), strict=True):
+            coded = links[from_group * self.code.itemsize : group * self.code.itemsize]
+            self.known[word] = n_a, n_b, group - from_group, "".join(parts[from_token:token]), coded
+            from_token, from_group = token, group
 
 
 def read_vocabularies(byte_vocabulary: str | None = None, piece_vocabulary: str | None = None) -> tuple[str, bytes]:
@@ -145,6 +176,7 @@ def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None)
                 part = batch.slice(at, _TEXTS_AT_ONCE)
                 texts = [(text or b"").decode(errors="replace") for text in part.column(1).to_pylist()]
                 found = [x or (0, 0, 0, "", b"") for x in aligner.texts(texts)]
+                found = [(n_a, n_b, groups, named[:-1], links) for n_a, n_b, groups, named, links in found]
                 columns = zip(zip(*found, strict=True), [pa.int64(), pa.int64(), pa.int64(), pa.large_string(), pa.large_binary()], strict=True)
                 arrays = [part.column(0), *(pa.array(values, kind) for values, kind in columns)]
                 arrays[4], arrays[5] = arrays[4].cast(pa.string()), arrays[5].cast(pa.binary())

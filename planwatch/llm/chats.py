@@ -10,6 +10,7 @@ where a marker is missing.  Turns are then written in one canonical form.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,10 +62,22 @@ class RoleModel:
                 follow[[s.lstrip("+") != state for s in self.states], i] = 0
         with np.errstate(divide="ignore"):
             self.first, self.follow = np.log(first), np.log(follow / follow.sum(axis=1, keepdims=True))
+        self.speakers = self._speakers(transcripts)
         totals = follow.sum(axis=1) + 1
         self.shown = {feature: np.log(counts / totals) for feature, counts in shown.items()}
         self.unseen = np.log(_SMOOTHING / totals)
 
+    @staticmethod
+    def _speakers(transcripts: list[tuple[str, list[str]]]) -> set[str]:
+        """Markers that name a speaker: nearly all their lines start a turn, and they start one turn in a thousand or more."""
+        turns, seen = Counter(), Counter()
+        for text, states in transcripts:
+            for line, state in zip(text.split("\n"), states, strict=True):
+                marker = marker_of(line)
+                seen[marker] += 1
+                turns[marker] += state.startswith("+")
+        return {m for m, n in turns.items() if m and n >= 0.9 * seen[m] and 1000 * n >= turns.total()}
+
     def path(self, lines: list[str]) -> list[str]:
         """The most probable state of each line."""
         seen = np.array([sum(self.shown.get(f, self.unseen) for f in features) for features in line_features(lines)])
@@ -79,12 +92,13 @@ class RoleModel:
         return [self.states[i] for i in reversed(at)]
 
     def turns(self, text: str) -> list[tuple[str, str]]:
-        """Role and content of each turn, markers removed."""
+        """Role and content of each turn, without the speaker's marker; what only looks like one stays."""
         found: list[tuple[str, list[str]]] = []
         lines = text.split("\n")
         for line, state in zip(lines, self.path(lines), strict=True):
             if state.startswith("+"):
-                found.append((state[1:], [MARKER.sub("", line, count=1)]))
+                named = marker_of(line) in self.speakers
+                found.append((state[1:], [MARKER.sub("", line, count=1) if named else line]))
             else:
                 found[-1][1].append(line)
         return [(role, "\n".join(content).strip()) for role, content in found]

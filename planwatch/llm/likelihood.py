@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from planwatch.llm.batches import joined
 from planwatch.llm.lattice import Pieces, default_vocabulary, in_tries, rank_scores, read_vocabulary, word_log_probabilities
-from planwatch.llm.tables import store
+from planwatch.llm.tables import most_common, store
 
 _FLUSH = 1_000_000
 #: Words in one trie: more of them share more work.
@@ -118,7 +118,7 @@ def score_texts(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["word", "count", "log_p"])
 
     words = store(words.mapInArrow(score_words, "word binary, count long, log_p double"), "word-scores")
-    common = words.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    common = most_common(words, common_words).toArrow()
     listed = common.column("word").to_pylist()
     count, log_p = (common.column(c).to_numpy() for c in ("count", "log_p"))
     base = np.log10((count + 1) / spread)

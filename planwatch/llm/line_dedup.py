@@ -95,11 +95,14 @@ def _split(text: Column) -> Column:
 
 
 def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """One row per line long enough to be compared: a 128-bit hash of its key, the document and the position."""
+    """One row per line long enough to be compared: a 128-bit hash of its key, the document and the position.
+
+    Each argument of a hash is the seed of the next, so the second half has its own seed first.
+    """
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_split(ascii_lower(F.col("text")))))
     key = strip(F.col("col"))
     return lines.select("doc_id", F.col("pos"), key.alias("key")).where(F.char_length("key") >= min_chars).select(
-        F.xxhash64("key").alias("key_a"), F.xxhash64("key", F.lit(1)).alias("key_b"), "doc_id", "pos"
+        F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"), "doc_id", "pos"
     )
 
 
@@ -150,7 +153,9 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     and rows that share an id count as copies of one document.  All columns
     are kept; ``n_chars`` follows the new text.
     """
-    return with_text(_deduplicated(docs, **options), _kept_text()).select(*docs.columns)
+    held = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
+    kept = _deduplicated(held, **options).select(F.col("doc").withField("text", _kept_text()).alias("doc"))
+    return with_text(kept.select("doc.*"), F.col("text")).select(*docs.columns)
 
 
 def line_report(docs: DataFrame, **options: int) -> DataFrame:

@@ -34,6 +34,11 @@ FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
 
 
+def text_hash(text: str = "text") -> Column:
+    """A hash that stands for the text of a document; null texts count as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def text_quality(text: Column) -> Column:
     """A weight from 0.1 to 1 that falls with the share of a text that is neither letters, digits nor white space."""
     other = F.char_length(F.regexp_replace(text, rf"[\p{{L}}\p{{N}}{WHITE}]+", ""))
@@ -63,23 +68,26 @@ def source_targets(sizes: DataFrame, max_epochs: int = 3, weights: tuple[int, ..
 
 
 def _sized(docs: DataFrame, quality: Column, seed: int) -> DataFrame:
-    """Per document: size in words and its sampling key, small for documents to take first."""
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(2**53)
-    return docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), (-F.log(chance) / quality).alias("key"))
+    """Per document: size in words and its sampling key, small for documents to take first.
 
+    The key also follows from the text (``text_hash``), so documents without an
+    id, or with the same one, have keys of their own.
+    """
+    held = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), text_hash().alias("text_hash"), quality.alias("quality"))
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) + 0.5) / float(2**53)
+    return held.withColumn("key", -F.log(chance) / F.col("quality")).drop("quality")
 
-def mix_report(docs: DataFrame, quality: Column | None = None, max_epochs: int = 3, slices: int = 1024, seed: int = 0) -> DataFrame:
-    """Per document: its size, its source's size and target, and how many of its words the mix takes.
 
-    ``quality`` is a positive weight per document, :func:`text_quality` by
-    default.  Whole documents are taken: the last one of the partial pass is
-    the one whose middle lies before the budget's end, so a source misses its
-    target by at most half a document.  Null texts have size 0; documents with
-    a null source form one source.  The same rows give the same mix.
+def _taken(docs: DataFrame, quality: Column | None, max_epochs: int, seed: int) -> DataFrame:
+    """The rows of :func:`mix_report` with the ``text_hash`` of each document.
+
+    Documents are dealt out in slices of (source, key) whose borders are taken
+    from the keys, so that every slice holds about as many, whatever the source.
     """
     sized = store(_sized(docs, text_quality(F.col("text")) if quality is None else quality, seed), "mix-sizes")
-    part = F.floor(slices * (1 - F.exp(-F.col("key"))))
-    sized = sized.withColumn("slice", part)
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sized.repartitionByRange(slices, "source", "key", "doc_id").withColumn("slice", F.spark_partition_id())
+    sized = store(dealt, "mix-slices")
     targets = source_targets(sized, max_epochs)
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     parts = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -94,16 +102,31 @@ def mix_report(docs: DataFrame, quality: Column | None = None, max_epochs: int =
     left = F.col("target") - passes * F.col("source_size")
     once_more = F.col("before") + F.col("up_to") - F.col("size") / 2 < left
     return ranked.alias("r").join(plan.alias("p"), same_slice).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (passes + once_more.cast("int"))).cast("long").alias("taken")
+        "doc_id", "text_hash", "size", "source_size", "target", (F.col("size") * (passes + once_more.cast("int"))).cast("long").alias("taken")
     )
 
 
-def mix_sources(docs: DataFrame, **options: object) -> DataFrame:
+def mix_report(docs: DataFrame, quality: Column | None = None, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    """Per document: its size, its source's size and target, and how many of its words the mix takes.
+
+    ``quality`` is a positive weight per document, :func:`text_quality` by
+    default.  Whole documents are taken: the last one of the partial pass is
+    the one whose middle lies before the budget's end, so a source misses its
+    target by at most half a document.  Null texts have size 0; documents with
+    a null source form one source.  The same rows give the same mix.
+    """
+    return _taken(docs, quality, max_epochs, seed).drop("text_hash")
+
+
+def mix_sources(docs: DataFrame, quality: Column | None = None, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The documents of the mix, each with how often it is read (``copies``, one or more).
 
-    Documents that the mix does not take, and empty ones, are left out.  A
-    column ``copies`` of the input is replaced.
+    Documents that the mix does not take, and empty ones, are left out.
+    Documents without an id take part like any others; equal rows are read
+    equally often.  A column ``copies`` of the input is replaced.
     """
-    report = mix_report(docs, **options).where("taken > 0")
-    copies = report.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")).dropDuplicates(["doc_id"])
-    return docs.drop("copies").join(copies, "doc_id").select(*[c for c in docs.columns if c.lower() != "copies"], "copies")
+    taken = _taken(docs, quality, max_epochs, seed).where("taken > 0").groupBy("doc_id", "text_hash")
+    copies = taken.agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (text_hash("d.text") == F.col("c.text_hash"))
+    names = [c for c in docs.columns if c.lower() != "copies"]
+    return docs.alias("d").join(copies.alias("c"), same).select(*[F.col(f"d.`{c}`") for c in names], "c.copies")

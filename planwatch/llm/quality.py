@@ -42,9 +42,11 @@ TEXT_COUNTS_SQL = r"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 ), starts AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS i, words FROM texts
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS i, unnest(words[1:len(words) - 2]) AS a,
+           unnest(words[2:len(words) - 1]) AS b, unnest(words[3:]) AS c
+    FROM texts WHERE len(words) > 2
 ), windows AS (
-    SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, words[i], words[i + 1], words[i + 2]) AS n FROM starts
+    SELECT doc_id, i, count(*) OVER (PARTITION BY doc_id, a, b, c) AS n FROM starts
 ), covered AS (
     SELECT doc_id, count(DISTINCT pos) AS n FROM (SELECT doc_id, unnest([i, i + 1, i + 2]) AS pos FROM windows WHERE n > 1) GROUP BY doc_id
 ), lines AS (
@@ -100,10 +102,10 @@ def is_prose(line: Column) -> Column:
     Punctuation: it ends a sentence somewhere, and does not shout all along.
     Navigation: at most one separator or symbol for every 20 characters.
     """
-    length = F.char_length(line)
+    length = F.char_length(line).cast("long")
     ends_sentences = line.rlike(r"[.!?:;…。！？]") | line.rlike(f"[{OTHER_MARKS}]")
     shouts = (length - F.char_length(F.replace(line, F.lit("!!"), F.lit("")))) * 10 > length
-    listed = F.char_length(F.regexp_replace(line, r"[^#*$%&|<>•»]+", "")) * 20 > length
+    listed = F.char_length(F.regexp_replace(line, r"[^#*$%&|<>•»]+", "")).cast("long") * 20 > length
     furniture = (length < 120) & F.lower(line).rlike("|".join(BOILERPLATE))
     return ~line.rlike(f"[^{WHITE}]") | (ends_sentences & ~shouts & ~listed & ~furniture)
 
@@ -135,11 +137,11 @@ def _judged(docs: DataFrame, min_words: int, max_repeated: int, min_kept: int) -
         ),
     )
     n, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    kept_chars = F.char_length("lines.clean_text")
+    kept_chars, chars = F.char_length("lines.clean_text").cast("long"), F.char_length(text).cast("long")
     return (
         docs.withColumns({"counts": counts, "lines": lines})
         .withColumn("base_failed", (n < min_words) | (100 * repeated > max_repeated * n))
-        .withColumn("kept", ~F.col("base_failed") & (100 * kept_chars >= min_kept * F.char_length(text)))
+        .withColumn("kept", ~F.col("base_failed") & (100 * kept_chars >= min_kept * chars))
     )
 
 
@@ -153,8 +155,8 @@ def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 50
     the new text.
     """
     judged = _judged(docs.select("text", F.struct(*docs.columns).alias("doc")), min_words, max_repeated, min_kept)
-    kept = judged.where("kept").select("doc.*", F.col("lines.clean_text").alias("_clean_text"))
-    return with_text(kept, F.col("_clean_text")).select(*docs.columns)
+    kept = judged.where("kept").select(F.col("doc").withField("text", F.col("lines.clean_text")).alias("doc"))
+    return with_text(kept.select("doc.*"), F.col("text")).select(*docs.columns)
 
 
 def quality_report(docs: DataFrame, min_words: int = 50, max_repeated: int = 50, min_kept: int = 50) -> DataFrame:

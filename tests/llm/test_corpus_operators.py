@@ -73,11 +73,32 @@ def test_kept_lines_are_the_reported_ones(docs):
     assert digests == dict(found(line_report(docs), "doc_id", "kept_sha256"))
 
 
+def test_columns_of_the_caller_stay_as_they_are(docs):
+    """Names that the operators use inside."""
+    named = docs.selectExpr("*", "1 AS dropped_at", "2 AS lines", "3 AS verdict", "4 AS text_hash", "5 AS slice")
+    for operator in (drop_repeated_lines, clean_documents, mix_sources):
+        assert operator(named).where("dropped_at <> 1 OR lines <> 2 OR verdict <> 3 OR text_hash <> 4 OR slice <> 5").count() == 0
+
+
+def test_halves_of_a_line_key_are_independent(spark):
+    from planwatch.llm.line_dedup import _line_keys
+
+    frame = spark.createDataFrame([(1, "a line to compare")], "doc_id long, text string")
+    row = _line_keys(frame, 1).first()
+    assert row.key_b != spark.range(1).select(F.xxhash64(F.lit("a line to compare"), F.lit(1))).first()[0] != row.key_a
+
+
 def test_text_counts_equal_sql(docs, in_sql):
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     assert found(quality_report(docs), *columns) == in_sql(TEXT_COUNTS_SQL)
 
 
+def test_a_text_of_many_million_characters_is_judged(spark):
+    """100 times its length is more than an integer holds."""
+    frame = spark.range(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a" * 49_990 + " the end.\n"), 450).alias("text"))
+    assert found(quality_report(frame), "n_words", "base_failed", "kept") == [(1350, True, False)]
+
+
 def test_quality_keeps_prose_and_removes_page_furniture(spark):
     good = prose(1, 120)
     rows = [(1, good), (2, good + "\nHome | News | Sport | More\nPrivacy policy."), (3, " | ".join(good.split())), (4, None)]
@@ -106,6 +127,19 @@ def test_mix_targets_equal_sql_and_are_met(docs, in_sql):
     assert found(mix_sources(docs), "doc_id") == found(report.where("taken > 0"), "doc_id")
 
 
+def test_mix_spreads_a_source_of_low_quality_and_keeps_rows_without_an_id(spark):
+    """Made-up texts full of symbols, with null and repeated ids."""
+    rows = [(None if i % 3 else i % 30, f"{i} # $ %% word {'w ' * (i % 7)}", "a" if i % 5 else "b") for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report = mix_report(frame)
+    assert report.count() == 2000 and report.where("taken > 3 * size").count() == 0
+    taken = sorted(r.taken for r in report.collect())
+    assert taken == sorted(r.taken for r in mix_report(frame.repartition(7)).collect())
+    mixed = mix_sources(frame)
+    assert mixed.where("doc_id IS NULL").count() > 0
+    assert mixed.select(F.sum(F.col("copies") * F.size(F.split(F.trim("text"), " +")))).first()[0] == sum(taken)
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -293,6 +327,10 @@ def test_chats_recover_roles_without_markers(spark):
     model = learn_roles(labelled.where("conv_id < 40"))
     chats = format_chats(labelled.where("conv_id >= 40"), model).collect()
     assert all(r.roles == ["user", "bot", "user"] and r.chat.endswith("<|user|>\nthanks\n<|end|>\n") for r in chats)
+    # What only looks like a marker is text.
+    link = "http://example.org/x"
+    assert model.turns(f"User: {link}\n\nBot: Answer: 42") == [("user", link), ("bot", "Answer: 42")]
+    assert model.turns(f"{link}\n\nBot: yes")[0][1] == link
     blank = spark.createDataFrame([(1, None), (2, " \n")], "conv_id long, text string")
     assert found(format_chats(blank, model), "conv_id", "chat") == [(1, ""), (2, "")]
 

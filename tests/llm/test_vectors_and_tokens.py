@@ -130,7 +130,7 @@ def test_words_align_as_in_whole_texts():
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(300)]
     for text, found in zip(texts, aligner.texts(texts), strict=True):
         a, b, groups = brute_alignment(text)
-        named = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        named = "".join(f"{','.join(map(str, x))}|{','.join(map(str, y))};" for x, y in groups)
         assert (found or (0, 0, 0, ""))[:4] == (len(a), len(b), len(groups), named)
 
 
