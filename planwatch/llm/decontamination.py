@@ -69,11 +69,11 @@ class WordHashes:
         return hashes, np.searchsorted(starts, opens, side="right") - 1
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash for each run of five words."""
-    count = max(0, len(words) - SHINGLE + 1)
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """A hash for each run of ``size`` words."""
+    count = max(0, len(words) - size + 1)
     total = np.zeros(count, np.uint64)
-    for i in range(SHINGLE):
+    for i in range(size):
         total = total * np.uint64(_BASE) + words[i : i + count]
     return _mixed(total)
 
@@ -113,8 +113,13 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[object, bytes]]):
         hasher, self.items = WordHashes(), []
+        #: Items of fewer words than a shingle: by their number of words, the hash of the whole item and its id.
+        self.short: dict[int, list[tuple[np.uint64, object]]] = {}
         for item, text in items:
-            shingles = shingle_hashes(hasher.of(text, np.zeros(1, np.int64))[0])
+            words = hasher.of(text, np.zeros(1, np.int64))[0]
+            shingles = shingle_hashes(words)
+            if 0 < len(words) < SHINGLE:
+                self.short.setdefault(len(words), []).append((shingle_hashes(words, len(words))[0], item))
             if len(shingles):
                 self.items.append((item, shingles, Counter(shingles.tolist())))
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for _, s, _ in self.items)]))
@@ -134,6 +139,17 @@ class PassageIndex:
         place = np.minimum(np.searchsorted(self.known, shingles[at]), max(0, len(self.known) - 1))
         return at[self.known[place] == shingles[at]] if len(self.known) else at[:0]
 
+    def search_short(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple]:
+        """The first place of each short item in each of several texts: text, item, word of that text."""
+        for size, items in self.short.items():
+            runs = shingle_hashes(words, size)
+            for code, item in items:
+                at = np.flatnonzero(runs == code)
+                at = at[text[at] == text[at + size - 1]]
+                found, first = np.unique(text[at], return_index=True)
+                for i, place in zip(found.tolist(), at[first].tolist(), strict=True):
+                    yield i, item, place - int(np.searchsorted(text, i))
+
     def search(self, shingles: np.ndarray, hits: np.ndarray, min_similarity: float) -> Iterator[tuple]:
         """The best window for each item that is in a text: item, first word, differing bits, similarity."""
         best: dict[int, tuple] = {}
@@ -179,6 +195,7 @@ def _search(docs: DataFrame, items: list[tuple[object, bytes]], ids: DataFrame,
             rows: list[tuple] = []
             for row, data, starts in text_groups(batch.column(1), _CHUNK_BYTES):
                 words, text = hasher.of(data, starts)
+                rows += [(batch.column(0)[row + i].as_py(), item, at, 0, 1.0) for i, item, at in index.search_short(words, text)]
                 shingles = shingle_hashes(words)
                 hits = index.hits(shingles)
                 hits = hits[text[hits] == text[hits + SHINGLE - 1]]
@@ -203,8 +220,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, min_similarity: float
     ``first_word`` counts the words before the window, ``distance`` the bits in
     which its SimHash differs from the item's, and ``similarity`` is the
     weighted share of common five-word shingles.  Letter case and punctuation
-    don't count.  Items with fewer than five words have no shingle and match
-    nothing, as do null and empty texts.  A repeated item gives repeated rows.
+    don't count.  An item with fewer than five words is one shingle as a whole and
+    is found where its words stand in a row.  Null and empty texts match nothing.  A repeated item gives repeated rows.
     The benchmark is taken in blocks of ``block_chars`` characters, with a pass
     over the documents for each.
     """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -17,6 +18,8 @@ import numpy as np
 
 #: Longer words are first split where no piece can lie across, so that the trie stays shallow.
 _LONG_WORD = 64
+#: Parts of words that are longer than this are spelled alone.
+_LONG_PART = 1000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -60,6 +63,20 @@ class Pieces:
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return np.where(self.codes[at] == codes, self.ids[at], -1)
 
+    def starts(self, word: bytes) -> list[tuple[int, np.ndarray]]:
+        """For each length that some piece in the word has: the piece that starts at each place, -1 for none."""
+        size, out = len(word), []
+        powers = np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size, _BASE))))
+        shrinking = np.cumprod(np.full(size, _INVERSE))
+        sums = np.cumsum((np.frombuffer(word, np.uint8).astype(np.uint64) + np.uint64(1)) * shrinking)
+        hashes = np.concatenate((np.zeros(1, np.uint64), sums)) * powers
+        for length in self.lengths:
+            if length <= size:
+                found = self.find(hashes[length:] - hashes[:-length] * powers[length])
+                if (found >= 0).any():
+                    out.append((length, found))
+        return out
+
     def parts(self, word: bytes) -> list[bytes]:
         """A word, if long split at every place that no piece lies across.
 
@@ -69,14 +86,10 @@ class Pieces:
         size = len(word)
         if size <= _LONG_WORD:
             return [word]
-        powers = np.concatenate((np.ones(1, np.uint64), np.cumprod(np.full(size, _BASE))))
-        shrinking = np.cumprod(np.full(size, _INVERSE))
-        sums = np.cumsum((np.frombuffer(word, np.uint8).astype(np.uint64) + np.uint64(1)) * shrinking)
-        hashes = np.concatenate((np.zeros(1, np.uint64), sums)) * powers
         across = np.zeros(size + 1, np.int64)
-        for length in self.lengths:
-            if 1 < length <= size:
-                start = np.flatnonzero(self.find(hashes[length:] - hashes[:-length] * powers[length]) >= 0)
+        for length, found in self.starts(word):
+            if length > 1:
+                start = np.flatnonzero(found >= 0)
                 across[start + 1] += 1
                 across[start + length] -= 1
         borders = [0, *(np.flatnonzero(np.cumsum(across)[1:size] == 0) + 1).tolist(), size]
@@ -175,10 +188,77 @@ class Trie:
         return out
 
 
-def in_tries(parts: Iterable[bytes], pieces: Pieces, trie_bytes: int = 2_000_000) -> Iterator[Trie]:
-    """Tries that hold the distinct ``parts`` in order, each of about ``trie_bytes`` bytes at most or a single part."""
+class LongPart:
+    """One long word, such as a line of a single character, with the same results as a :class:`Trie` of it.
+
+    It shares no prefix with others, so it is spelled place by place instead of
+    level by level, and only as many places as the longest piece are held back.
+    """
+
+    def __init__(self, word: bytes, pieces: Pieces):
+        self.words, self.pieces = [word], pieces
+        starts = pieces.starts(word)
+        self.lengths = [length for length, _ in starts]
+        #: By piece length: the piece that ends at each place, -1 for none.
+        self.ending = [np.concatenate((np.full(length, -1), found)) for length, found in starts]
+
+    def _options(self) -> Iterator[tuple[int, list[tuple[int, float]]]]:
+        """For each place after the first byte: the lengths and scores of the pieces that end there."""
+        scores = self.pieces.scores
+        size, chunk = len(self.words[0]) + 1, 65536
+        for at in range(1, size, chunk):
+            parts = [ending[at : at + chunk] for ending in self.ending]
+            values = [np.where(part >= 0, scores[part], -np.inf).tolist() for part in parts]
+            for i, found in enumerate(zip(*values, strict=True), at):
+                yield i, [(length, score) for length, score in zip(self.lengths, found, strict=True) if score > -math.inf]
+
+    def marginal(self) -> np.ndarray:
+        """For every place, the log of the summed probability of all ways to spell what is before it."""
+        forward = [0.0]
+        for i, options in self._options():
+            sums = [forward[i - length] + score for length, score in options]
+            top = max(sums, default=-math.inf)
+            forward.append(top + math.log(sum(math.exp(x - top) for x in sums)) if top > -math.inf else top)
+        return np.array(forward)
+
+    def best_counts(self) -> np.ndarray:
+        """The number of pieces in the most probable spelling; fewer pieces win a tie."""
+        best = [(0.0, 0)]
+        for i, options in self._options():
+            best.append(max(((best[i - n][0] + score, best[i - n][1] - 1) for n, score in options), default=(-math.inf, 0)))
+        return np.array([-best[-1][1]])
+
+    def expected_pieces(self, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the word, counted ``weights[0]`` times."""
+        forward, flow = self.marginal(), np.zeros(len(self.words[0]) + 1)
+        shares = [
+            np.where(ending >= 0, np.exp(np.concatenate((np.full(n, -np.inf), forward[:-n])) + self.pieces.scores[ending] - forward), 0.0)
+            for n, ending in zip(self.lengths, self.ending, strict=True)
+        ]
+        flow, by_place = flow.tolist(), [share.tolist() for share in shares]
+        flow[-1] = float(weights[0])
+        for i in range(len(flow) - 1, 0, -1):
+            for n, share in zip(self.lengths, by_place, strict=True):
+                if share[i]:
+                    flow[i - n] += flow[i] * share[i]
+        counts = np.zeros(len(self.pieces.scores))
+        for ending, share in zip(self.ending, shares, strict=True):
+            at = np.flatnonzero(ending >= 0)
+            np.add.at(counts, ending[at], (np.array(flow) * share)[at])
+        return counts
+
+    def at_ends(self, values: np.ndarray) -> np.ndarray:
+        """The value at the end of the word."""
+        return values[-1:]
+
+
+def in_tries(parts: Iterable[bytes], pieces: Pieces, trie_bytes: int = 2_000_000) -> Iterator[Trie | LongPart]:
+    """Tries that hold the distinct ``parts`` in order, each of about ``trie_bytes`` bytes at most; very long parts are alone."""
     held, size = [], 0
     for part in sorted(parts):
+        if len(part) > _LONG_PART:
+            yield LongPart(part, pieces)
+            continue
         if held and size + len(part) > trie_bytes:
             yield Trie(held, pieces)
             held, size = [], 0

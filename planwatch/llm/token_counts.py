@@ -27,7 +27,7 @@ class TokenCounter:
         split = [PRE_TOKEN.findall(text or b"") for text in texts]
         if len(self.known) > _MAX_KNOWN:
             self.known.clear()
-        self._learn({word for words in split for word in words} - self.known.keys())
+        self._learn({word for words in split for word in words if word not in self.known})
         return [sum(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:

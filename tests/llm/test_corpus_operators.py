@@ -190,6 +190,9 @@ def test_benchmark_passages(spark, docs):
     rows = [(1, prose(50, 80) + "\n" + item.upper() + prose(51, 80)), (2, changed), (3, prose(52, 200)), (4, None), (None, item)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id int, text string")
+    short = spark.createDataFrame([(5, "Some words, then NO FIVE"), (6, "no five words"), (7, "no"), (8, "five")], "doc_id long, text string")
+    three = spark.createDataFrame([(1, "No five words!"), (2, "five")], "item_id int, text string")
+    assert found(benchmark_passages(short, three), "doc_id", "item_id", "first_word") == [(5, 2, 4), (6, 1, 0), (6, 2, 1), (8, 2, 0)]
     got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_passages(texts, items).collect()}
     assert set(got) == {(1, 7), (2, 7), (None, 7)} and got[1, 7] == 1.0 and 0.8 <= got[2, 7] < 1
     assert {r.doc_id for r in drop_contaminated(texts, items).collect()} == {3, 4, None}
@@ -255,6 +258,23 @@ def test_long_words_keep_all_spellings():
     assert pieces.parts(b"ab" * 40) == [b"ab"] * 40
 
 
+def test_long_parts_equal_tries():
+    names = [b"x", b"xx", b"xxxxx", b"xy", b"yx", b"y"]
+    pieces = lattice.Pieces(names, lattice.rank_scores(len(names)))
+    word = b"xxxyxxxxxxyyxxx" * 9
+    alone, trie = lattice.LongPart(word, pieces), lattice.Trie([word], pieces)
+    assert np.allclose(alone.at_ends(alone.marginal()), trie.at_ends(trie.marginal()))
+    assert alone.best_counts().tolist() == trie.best_counts().tolist()
+    assert np.allclose(alone.expected_pieces(np.array([3.0])), trie.expected_pieces(np.array([3.0])))
+
+
+def test_a_million_equal_characters_are_counted_soon():
+    names = lattice.read_vocabulary(lattice.default_vocabulary())
+    counter = TokenCounter(lattice.Pieces(names, lattice.rank_scores(len(names))))
+    longest = max(len(name) for name in names if set(name) == {ord("=")})
+    assert counter.count([b"=" * 1_000_000])[0] >= 1_000_000 // longest
+
+
 @pytest.fixture(scope="module")
 def vocabulary(tmp_path_factory):
     """A small made-up vocabulary file with every byte."""
