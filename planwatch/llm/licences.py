@@ -72,14 +72,17 @@ _EVERYDAY = set("all and are be by can for in into is it may not of or that the
 _LABELS = [NONE, *NOTICES]
 #: A notice has a word on each of its lines, so it has no more lines than words.
 _MOST_LINES = max(len(text.split()) for texts in NOTICES.values() for text in texts)
-#: Characters between the first and the last line of a notice: twice the longest, for indents and comment signs.
-_MOST_BETWEEN = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
+#: All words of all notices.
+_NOTICE_WORDS = sorted({word for texts in NOTICES.values() for text in texts for word in re.findall(r"[^\W_]+", text.lower())})
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _terms(text: Column) -> Column:
     """The words of a paragraph and its pairs of neighbouring words, in lower case."""
-    found = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return let(found, lambda words: F.concat(words, _pairs(words)))
+    return let(_words(text), lambda words: F.concat(words, _pairs(words)))
 
 
 def _pairs(words: Column) -> Column:
@@ -123,33 +126,42 @@ def _telling_words(min_shared: float) -> list[str]:
 
 
 def _runs(docs: DataFrame, min_shared: float) -> DataFrame:
-    """Runs of neighbouring lines that are not blank and can hold a notice, as ``text`` with their first line and length."""
+    """Runs of neighbouring lines that can hold a notice, as ``text`` with their first line and length.
+
+    Every line of a run has a word of the notices that the lines before it lack.
+    A list of many notices, one a line, therefore gives about one run a line.
+    """
     telling = "(?i)(?:" + "|".join(_telling_words(min_shared)) + r")(?![\p{L}\p{N}])"
+    lines = F.split("text", "\n")
+    told = F.transform(lines, lambda x: x.rlike(telling))
+    rows = docs.where(F.col("text").rlike(telling)).select(F.monotonically_increasing_id().alias("row"), "doc_id", lines.alias("lines"), told.alias("told"))
+
+    def near_a_told_line(i: Column) -> Column:
+        around = F.slice("told", F.greatest(i + 2 - _MOST_LINES, F.lit(1)), F.lit(2 * _MOST_LINES - 1))
+        return F.exists(around, lambda x: x)
 
-    def runs(lines: Column, told: Column) -> Column:
-        def lengths(i: Column) -> Column:
-            """How many lines a run from line ``i`` can have."""
-            ahead = F.slice(lines, i + 1, F.lit(_MOST_LINES))
-            start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("between"), F.lit(0).alias("last"), F.lit(True).alias("open"))
+    known = F.array(*map(F.lit, _NOTICE_WORDS))
+    words = F.transform("lines", lambda line, i: F.when(near_a_told_line(i), F.array_intersect(_words(line), known)))
+    rows = rows.withColumn("words", words)
 
-            def extend(seen: Column, line: Column) -> Column:
-                n, between = seen["n"], F.when(seen["n"] > 1, seen["between"] + seen["last"]).otherwise(0)
-                fits = seen["open"] & (between <= _MOST_BETWEEN) & line.rlike(r"[\p{L}\p{N}]")
-                more = F.struct((n + 1).alias("n"), between.alias("between"), F.char_length(line).alias("last"), F.lit(True).alias("open"))
-                return F.when(fits, more).otherwise(F.struct(n.alias("n"), between.alias("between"), seen["last"].alias("last"), F.lit(False).alias("open")))
+    def length(i: Column) -> Column:
+        """How many lines a run from line ``i`` can have."""
+        start = F.struct(F.lit(0).alias("n"), F.slice(known, 1, 0).alias("seen"), F.lit(True).alias("open"))
 
-            return F.aggregate(ahead, start, extend)["n"]
+        def read(so_far: Column, found: Column) -> Column:
+            n, seen = so_far["n"], so_far["seen"]
+            more = F.struct((n + 1).alias("n"), F.array_union(seen, found).alias("seen"), F.lit(True).alias("open"))
+            ended = F.struct(n.alias("n"), seen.alias("seen"), F.lit(False).alias("open"))
+            return F.when(~so_far["open"], so_far).when(F.size(F.array_except(found, seen)) > 0, more).otherwise(ended)
 
-        def from_line(i: Column) -> Column:
-            some = let(lengths(i), lambda n: F.filter(F.sequence(F.lit(0), n), lambda k: (k > 0) & F.exists(F.slice(told, i + 1, k), lambda x: x)))
-            return F.transform(some, lambda k: F.struct(i.alias("first"), k.alias("n_lines"), F.array_join(F.slice(lines, i + 1, k), " ").alias("text")))
+        return F.aggregate(F.slice("words", i + 1, F.lit(_MOST_LINES)), start, read)["n"]
 
-        near = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.exists(F.slice(told, i + 1, F.lit(_MOST_LINES)), lambda x: x))
-        return F.flatten(F.transform(near, from_line))
+    def from_line(i: Column) -> Column:
+        some = let(length(i), lambda n: F.filter(F.sequence(F.lit(0), n), lambda k: (k > 0) & F.exists(F.slice("told", i + 1, k), lambda x: x)))
+        return F.transform(some, lambda k: F.struct(i.alias("first"), k.alias("n_lines"), F.array_join(F.slice("lines", i + 1, k), " ").alias("text")))
 
-    found = let(F.split("text", "\n"), lambda lines: let(F.transform(lines, lambda x: x.rlike(telling)), lambda told: runs(lines, told)))
-    rows = docs.where(F.col("text").rlike(telling)).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return rows.select("row", "doc_id", F.inline(found))
+    near = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.exists(F.slice("told", i + 1, F.lit(_MOST_LINES)), lambda x: x))
+    return rows.select("row", "doc_id", F.inline(F.flatten(F.transform(near, from_line))))
 
 
 def _apart(found: Column) -> Column:

@@ -335,6 +335,15 @@ def test_wrapped_licence_notices(spark):
     assert found(notices, "doc_id", "paragraph", "family") == [(1, 3, "GPL"), (2, 0, "BSD"), (3, 0, "MIT"), (3, 1, "all rights reserved")]
 
 
+def test_many_and_deeply_indented_licence_notices(spark):
+    """A made-up list of dependencies, and a notice pushed far to the right."""
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that\nthe following conditions are met:"
+    rows = [(1, "\n".join(["Released under the MIT License."] * 2000)), (2, bsd.replace("\n", "\n" + " " * 2000))]
+    rows += [(i, prose(i, 80)) for i in range(5, 40)]
+    notices = licence_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found(notices, "doc_id", "paragraph", "family") == [(1, i, "MIT") for i in range(2000)] + [(2, 0, "BSD")]
+
+
 def test_chats_recover_roles_without_markers(spark):
     """Made-up chat turns; in every fourth conversation the second marker is missing."""
     rows = []
