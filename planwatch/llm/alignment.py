@@ -13,6 +13,7 @@ looked up.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -30,7 +31,8 @@ from planwatch.llm.tables import most_common, store
 
 #: A space between two words: both tokenizers always cut before it.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
-_MAX_KNOWN = 300_000
+#: Words remembered at once; when they are as many, those not used again since are forgotten first.
+_MAX_KNOWN = 120_000
 _TEXTS_AT_ONCE = 250
 _WORDS_AT_ONCE = 2_000
 
@@ -91,13 +93,16 @@ class Aligner:
         self.names = {mark: _names(max(len(self.a_bytes), self.b_size), mark) for mark in ",|;"}
         self.code = np.dtype("<u4" if len(self.a_bytes) * self.b_size <= 1 << 32 else "<u8")
         self.known: dict[str, Aligned] = {}
+        self.older: dict[str, Aligned] = {}
 
     def texts(self, texts: Sequence[str]) -> list[Aligned]:
         """The alignment of a space and each text; None for an empty text."""
         split = [_BETWEEN_WORDS.split(" " + text) if text else [] for text in texts]
         if len(self.known) > _MAX_KNOWN:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
+        self.known.update({word: self.older[word] for word in new if word in self.older})
+        new = [word for word in new if word not in self.known]
         for at in range(0, len(new), _WORDS_AT_ONCE):
             self._learn(new[at : at + _WORDS_AT_ONCE])
         return [self._joined([self.known[word] for word in words]) for words in split]
@@ -171,6 +176,7 @@ def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*contents)
+        gc.disable()  # Millions of small values without cycles: looking for cycles takes a tenth of the time.
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(at, _TEXTS_AT_ONCE)
@@ -181,6 +187,7 @@ def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None)
                 arrays = [part.column(0), *(pa.array(values, kind) for values, kind in columns)]
                 arrays[4], arrays[5] = arrays[4].cast(pa.string()), arrays[5].cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+        gc.enable()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary"
@@ -191,7 +198,7 @@ def count_links(aligned: DataFrame, code: np.dtype) -> DataFrame:
     """How often each link code occurs in all documents (``code``, ``count``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, whole.num_rows, 2000)):
             codes, number = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), code), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(number)], ["code", "count"])
 
@@ -222,7 +229,7 @@ def alignment_report(docs: DataFrame, vocabularies: tuple[str, bytes] | None = N
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document: the sums over its common links, and the codes of the others."""
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             links = batch.column(1).to_pylist()
             ends = np.cumsum([len(x) // code.itemsize for x in links])
             found = np.frombuffer(b"".join(links), code).astype(np.int64)
