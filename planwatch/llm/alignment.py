@@ -14,6 +14,7 @@ looked up.
 from __future__ import annotations
 
 import gc
+import hashlib
 import json
 import os
 import re
@@ -31,10 +32,12 @@ from planwatch.llm.tables import most_common, store
 
 #: A space between two words: both tokenizers always cut before it.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
+#: A word, with the space before it, that both tokenizers cut off from such words on either side.
+_WITHIN_TEXT = re.compile(r" [!-~\w](?:.*[!-~\w])?", re.DOTALL)
 #: Words remembered at once; when they are as many, those not used again since are forgotten first.
 _MAX_KNOWN = 120_000
 _TEXTS_AT_ONCE = 250
-_WORDS_AT_ONCE = 2_000
+_WORDS_AT_ONCE = 500
 
 #: Tokens of both sides, their groups, these as text (each with a semicolon), and one code for every link;
 #: None where the tokens don't spell the word.
@@ -57,24 +60,6 @@ def _names(size: int, mark: str) -> np.ndarray:
     return np.array([f"{i}{mark}" for i in range(size)], object)
 
 
-class Tokens:
-    """The tokens of one tokenizer for many words, one after the other."""
-
-    def __init__(self, ids: list[list[int]], span_ends: list[int], sizes: np.ndarray):
-        self.counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, int(self.counts.sum()))
-        self.span_ends, self.sizes = np.array(span_ends, np.int64), sizes
-
-    def ends(self, starts: np.ndarray, plain: np.ndarray) -> np.ndarray:
-        """The byte at which each token ends, for words that start at the bytes ``starts``.
-
-        In ``plain`` words a character is a byte and the spans are exact.  In
-        others a token can end inside a character, whose span then belongs to
-        several tokens; there the bytes that each token stands for decide.
-        """
-        return np.where(np.repeat(plain, self.counts), np.repeat(starts, self.counts) + self.span_ends, np.cumsum(self.sizes[self.ids]))
-
-
 class Aligner:
     """Aligns texts under a byte-level vocabulary (A) and a piece vocabulary with byte fallback (B)."""
 
@@ -103,8 +88,11 @@ class Aligner:
         new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
         self.known.update({word: self.older[word] for word in new if word in self.older})
         new = [word for word in new if word not in self.known]
-        for at in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[at : at + _WORDS_AT_ONCE])
+        in_a_row = [word for word in new if _WITHIN_TEXT.fullmatch(word)]
+        for at in range(0, len(in_a_row), _WORDS_AT_ONCE):
+            self._learn(in_a_row[at : at + _WORDS_AT_ONCE])
+        for word in set(new).difference(in_a_row):
+            self._learn([word])
         return [self._joined([self.known[word] for word in words]) for words in split]
 
     @staticmethod
@@ -115,43 +103,68 @@ class Aligner:
         return sum(n_a), sum(n_b), sum(groups), "".join(named), b"".join(links)
 
     def _learn(self, words: list[str]) -> None:
-        """Aligns new words, each with the space before it."""
-        a = [(x.ids, x.offsets) for x in self.a.encode_batch(words, add_special_tokens=False)]
-        b = [x.pieces for x in self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1)]
-        b_ids, spelled = [[piece.id for piece in pieces] for pieces in b], []
-        for i, word in enumerate(words):
-            in_bytes = word.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a[i][0])) == in_bytes == b"".join(map(self.b_bytes.__getitem__, b_ids[i])):
-                spelled.append(i)
-            else:
-                self.known[word] = None
-        if spelled:
-            in_a = Tokens([a[i][0] for i in spelled], [end for i in spelled for _, end in a[i][1]], self.a_sizes)
-            in_b = Tokens([b_ids[i] for i in spelled], [piece.end + 1 for i in spelled for piece in b[i]], self.b_sizes)
-            self._align([words[i] for i in spelled], in_a, in_b)
-
-    def _align(self, words: list[str], a: Tokens, b: Tokens) -> None:
-        plain = np.fromiter(map(str.isascii, words), bool, len(words))
+        """Aligns new words, each with the space before it, as one text.
+
+        Where the tokens don't spell that text, ever smaller parts of it are
+        tried until the words at fault stand alone.
+        """
+        text = "".join(words)
+        in_bytes = text.encode()
+        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
+        a_ids, b_ids = a.ids, [piece.id for piece in b]
+        if b"".join(map(self.a_bytes.__getitem__, a_ids)) == in_bytes == b"".join(map(self.b_bytes.__getitem__, b_ids)):
+            a_ids, b_ids = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+            a_ends = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids))[1::2]
+            b_ends = np.array([piece.end for piece in b], np.int64) + 1
+            self._align(words, a_ids, b_ids, *self._exact_ends(in_bytes, a_ids, a_ends, b_ids, b_ends))
+        elif len(words) == 1:
+            self.known[text] = None
+        else:
+            size = -(-len(words) // 16)
+            for at in range(0, len(words), size):
+                self._learn(words[at : at + size])
+
+    def _exact_ends(
+        self, in_bytes: bytes, a_ids: np.ndarray, a_ends: np.ndarray, b_ids: np.ndarray, b_ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The byte at which each token ends, from where its span ends.
+
+        The spans of A count characters, and all tokens of one character have
+        its whole span; those of B count bytes, but the bytes of a character
+        that is spelled byte by byte have empty spans, except for the last.
+        There the bytes that each token stands for decide.
+        """
+        first_bytes = np.flatnonzero((np.frombuffer(in_bytes, np.uint8) & 0xC0) != 0x80)
+        from_byte = np.append(first_bytes, len(in_bytes))
+        a_coarse = from_byte[a_ends]
+        a_shared = a_coarse - from_byte[a_ends - 1] > 1
+        b_shared = np.diff(b_ends, prepend=0) == 0
+        return (
+            np.where(a_shared, np.cumsum(self.a_sizes[a_ids]), a_coarse),
+            np.where(b_shared, np.cumsum(self.b_sizes[b_ids]), b_ends),
+        )
+
+    def _align(self, words: list[str], a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> None:
         word_ends = np.cumsum([len(word.encode()) for word in words])
-        starts = np.concatenate(([0], word_ends[:-1]))
-        cuts, last_a, last_b = np.intersect1d(a.ends(starts, plain), b.ends(starts, plain), assume_unique=True, return_indices=True)
+        cuts, last_a, last_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
 
         # Each group's A ids and then its B ids, all with the mark that follows.
-        group_a = np.searchsorted(last_a, np.arange(len(a.ids)))
-        group_b = np.searchsorted(last_b, np.arange(len(b.ids)))
-        written = np.empty(len(a.ids) + len(b.ids), object)
-        place_a = np.arange(len(a.ids)) + np.concatenate(([0], last_b + 1))[group_a]
-        place_b = np.arange(len(b.ids)) + last_a[group_b] + 1
-        written[place_a], written[place_b] = self.names[","][a.ids], self.names[","][b.ids]
-        written[place_a[last_a]], written[place_b[last_b]] = self.names["|"][a.ids[last_a]], self.names[";"][b.ids[last_b]]
-        links = (a.ids[last_a] * self.b_size + b.ids[last_b]).astype(self.code).tobytes()
-
-        groups = np.searchsorted(cuts, word_ends, side="right")
-        tokens, parts, from_token, from_group = np.cumsum(a.counts + b.counts).tolist(), written.tolist(), 0, 0
-        for word, n_a, n_b, token, group in zip(words, a.counts.tolist(), b.counts.tolist(), tokens, groups.tolist(), strict=True):
-            coded = links[from_group * self.code.itemsize : group * self.code.itemsize]
-            self.known[word] = n_a, n_b, group - from_group, "".join(parts[from_token:token]), coded
-            from_token, from_group = token, group
+        group_a = np.searchsorted(last_a, np.arange(len(a_ids)))
+        group_b = np.searchsorted(last_b, np.arange(len(b_ids)))
+        written = np.empty(len(a_ids) + len(b_ids), object)
+        place_a = np.arange(len(a_ids)) + np.concatenate(([0], last_b + 1))[group_a]
+        place_b = np.arange(len(b_ids)) + last_a[group_b] + 1
+        written[place_a], written[place_b] = self.names[","][a_ids], self.names[","][b_ids]
+        written[place_a[last_a]], written[place_b[last_b]] = self.names["|"][a_ids[last_a]], self.names[";"][b_ids[last_b]]
+        links = (a_ids[last_a] * self.b_size + b_ids[last_b]).astype(self.code).tobytes()
+
+        parts, size = written.tolist(), self.code.itemsize
+        from_a = from_b = from_group = 0
+        ends = [np.searchsorted(x, word_ends, side="right").tolist() for x in (a_ends, b_ends, cuts)]
+        for word, to_a, to_b, group in zip(words, *ends, strict=True):
+            named = "".join(parts[from_a + from_b : to_a + to_b])
+            self.known[word] = to_a - from_a, to_b - from_b, group - from_group, named, links[from_group * size : group * size]
+            from_a, from_b, from_group = to_a, to_b, group
 
 
 def read_vocabularies(byte_vocabulary: str | None = None, piece_vocabulary: str | None = None) -> tuple[str, bytes]:
@@ -162,7 +175,7 @@ def read_vocabularies(byte_vocabulary: str | None = None, piece_vocabulary: str
             return a.read(), b.read()
 
 
-def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None) -> DataFrame:
+def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None, digests: bool = False) -> DataFrame:
     """Per document: the tokens of both tokenizers (``n_a``, ``n_b``), their ``groups`` and the links between them.
 
     A group is written as its A ids, a bar and its B ids (``1,2|7;3|8,9``).
@@ -170,10 +183,14 @@ def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None)
     little-endian code for each link, the A id times the size of vocabulary B
     plus the B id.  Both read the text after a space.  Null and empty texts,
     and texts that the tokens of either side don't spell byte by byte, have no
-    tokens and an empty ``groups``.
+    tokens and an empty ``groups``.  With ``digests``, ``groups`` holds the
+    SHA-256 digest of that text, which is several times as long as the document.
     """
     contents = vocabularies or read_vocabularies()
 
+    def written(groups: str) -> str:
+        return hashlib.sha256(groups.encode()).hexdigest() if digests and groups else groups
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*contents)
         gc.disable()  # Millions of small values without cycles: looking for cycles takes a tenth of the time.
@@ -182,7 +199,7 @@ def align_tokens(docs: DataFrame, vocabularies: tuple[str, bytes] | None = None)
                 part = batch.slice(at, _TEXTS_AT_ONCE)
                 texts = [(text or b"").decode(errors="replace") for text in part.column(1).to_pylist()]
                 found = [x or (0, 0, 0, "", b"") for x in aligner.texts(texts)]
-                found = [(n_a, n_b, groups, named[:-1], links) for n_a, n_b, groups, named, links in found]
+                found = [(n_a, n_b, groups, written(named[:-1]), links) for n_a, n_b, groups, named, links in found]
                 columns = zip(zip(*found, strict=True), [pa.int64(), pa.int64(), pa.int64(), pa.large_string(), pa.large_binary()], strict=True)
                 arrays = [part.column(0), *(pa.array(values, kind) for values, kind in columns)]
                 arrays[4], arrays[5] = arrays[4].cast(pa.string()), arrays[5].cast(pa.binary())
@@ -217,8 +234,7 @@ def alignment_report(docs: DataFrame, vocabularies: tuple[str, bytes] | None = N
     contents = vocabularies or read_vocabularies()
     aligner = Aligner(*contents)
     code, b_size = aligner.code, aligner.b_size
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    aligned = align_tokens(docs, contents).withColumn("groups_sha256", digest).drop("groups")
+    aligned = align_tokens(docs, contents, digests=True).withColumnRenamed("groups", "groups_sha256")
     aligned = store(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
 
     counted = store(count_links(aligned, code), "link-counts").withColumn("b", F.col("code") % b_size)
