@@ -18,6 +18,7 @@ from planwatch.functions.text import error_signature
 from planwatch.operators.activity import last_failure, step_sessions
 from planwatch.operators.attempts import attempt_rows, clock, instance_summary, restart_gaps
 from planwatch.operators.baselines import job_history_stats, plan_baseline
+from planwatch.operators.ordering import with_previous
 from planwatch.sources.run_log import RunLog, scan_instances, scan_runs, scan_sessions, scan_step_logs
 
 
@@ -147,54 +148,27 @@ def restart_summary(log: RunLog, as_of) -> DataFrame:
 def plan_duration_change(log: RunLog, as_of) -> DataFrame:
     """Each completed instance against the previous completed instance of its plan and context.
 
-    Instances are ordered by first start (NULL last), then id.  Instead of one
-    window over all instances of a plan, which would put a busy plan's whole
-    history in one task, the order is split by day: the previous instance is
-    looked up within the day, and the first instance of a day takes the last
-    one of the latest earlier day, found from one small row per plan and day.
+    Instances are ordered by first start (NULL last), then id.
     """
     done = instance_summary(log, as_of).filter(
         (F.trim("status") == "D")
         & F.col("total_s").isNotNull()
         & F.col("plan_name").isNotNull()
         & F.col("context").isNotNull()
-    ).select("instance_id", "plan_name", "context", "first_started_at", "total_s",
-             F.to_date("first_started_at").alias("day"))
-    group = ["plan_name", "context"]
-    in_day = Window.partitionBy(*group, "day").orderBy(
-        F.col("first_started_at").asc_nulls_last(), F.col("instance_id")
+    ).select(
+        "instance_id", "plan_name", "context", "first_started_at", "total_s",
+        F.col("first_started_at").isNull().alias("undated"),
     )
-    rows = done.select(
-        "*",
-        F.lag("instance_id").over(in_day).alias("day_prev_id"),
-        F.lag("total_s").over(in_day).alias("day_prev_total"),
-    )
-    order_key = F.struct(F.col("first_started_at").isNull(), F.col("first_started_at"), F.col("instance_id"))
-    day_last = done.groupBy(*group, "day").agg(
-        F.max_by(F.struct("instance_id", "total_s"), order_key).alias("last")
-    )
-    across_days = Window.partitionBy(*group).orderBy(F.col("day").asc_nulls_last())
-    carried = day_last.select(*group, "day", F.lag("last").over(across_days).alias("before"))
-    joined = rows.alias("r").join(
-        carried.alias("c"),
-        (F.col("r.plan_name") == F.col("c.plan_name"))
-        & (F.col("r.context") == F.col("c.context"))
-        & F.col("r.day").eqNullSafe(F.col("c.day")),
-        "left",
-    )
-    previous_id = F.coalesce(F.col("r.day_prev_id"), F.col("c.before.instance_id"))
-    previous_total = F.when(F.col("r.day_prev_id").isNotNull(), F.col("r.day_prev_total")).otherwise(
-        F.col("c.before.total_s")
-    )
-    return joined.select(
-        F.col("r.instance_id").alias("instance_id"),
-        F.col("r.plan_name").alias("plan_name"),
-        F.col("r.context").alias("context"),
-        F.col("r.first_started_at").alias("first_started_at"),
-        F.col("r.total_s").alias("total_s"),
-        previous_id.alias("previous_instance_id"),
-        previous_total.alias("previous_total_s"),
-        (F.col("r.total_s") - previous_total).alias("delta_s"),
+    order = ["undated", "first_started_at", "instance_id"]
+    return with_previous(done, ["plan_name", "context"], order, ["instance_id", "total_s"]).select(
+        "instance_id",
+        "plan_name",
+        "context",
+        "first_started_at",
+        "total_s",
+        F.col("previous.instance_id").alias("previous_instance_id"),
+        F.col("previous.total_s").alias("previous_total_s"),
+        (F.col("total_s") - F.col("previous.total_s")).alias("delta_s"),
     )
 
 

@@ -24,12 +24,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwatch.functions.labels import seconds_between
 from planwatch.operators.activity import step_sessions
 from planwatch.operators.attempts import attempt_rows, clock, instance_summary
+from planwatch.operators.ordering import in_ranges
 from planwatch.sources.run_log import RunLog
 
 LAGS = 3
@@ -48,85 +49,85 @@ def _history_features(summary: DataFrame) -> DataFrame:
 
     "Earlier" follows first start, then instance id.  Rather than one window
     over a plan's whole history (one task for a busy plan), the order is split
-    by day: sums and the last three totals are carried across days from one
-    small row per (plan, context, day), and combined with running values
-    inside the day.
+    in ranges: sums and the last three totals are carried across them and
+    combined with running values inside each.
     """
     group = ["plan_name", "context"]
     rows = summary.select(
-        "instance_id", *group, "first_started_at", F.to_date("first_started_at").alias("day"),
+        "instance_id", *group, "first_started_at",
         F.when((F.trim("status") == "D") & F.col("total_s").isNotNull(), F.log1p(F.col("total_s").cast("double")))
         .alias("y"),
     )
-    in_day = Window.partitionBy(*group, "day").orderBy("first_started_at", "instance_id")
+    rows = in_ranges(rows, group, ["first_started_at", "instance_id"])
+    in_range = Window.partitionBy(*group, "_range").orderBy("first_started_at", "instance_id")
     completed = rows.filter(F.col("y").isNotNull())
-    # For each completed instance: its own total and the two completed before it in the day.
+    # For each completed instance: its own total and the two completed before it in the range.
     recent = completed.select(
         "instance_id",
         F.struct(
             F.col("y").alias("t1"),
-            F.lag("y", 1).over(in_day).alias("t2"),
-            F.lag("y", 2).over(in_day).alias("t3"),
+            F.lag("y", 1).over(in_range).alias("t2"),
+            F.lag("y", 2).over(in_range).alias("t3"),
         ).alias("recent"),
     )
     order = F.struct("first_started_at", "instance_id")
-    per_day = (
+    per_range = (
         completed.join(recent, "instance_id")
-        .groupBy(*group, "day")
-        .agg(F.sum("y").alias("day_sum"), F.count("y").alias("day_n"), F.max_by("recent", order).alias("day_last"))
+        .groupBy(*group, "_range")
+        .agg(F.sum("y").alias("range_sum"), F.count("y").alias("range_n"), F.max_by("recent", order).alias("range_last"))
     )
-    # Running totals over days with completed instances; three such days hold at least three totals.
-    over_days = Window.partitionBy(*group).orderBy("day")
-    upto = over_days.rowsBetween(Window.unboundedPreceding, 0)
-    last_three_days = [F.lag("day_last", k).over(over_days) for k in (1, 2)]
+    # Running totals over ranges with completed instances; three such ranges hold at least three totals.
+    over_ranges = Window.partitionBy(*group).orderBy("_range")
+    upto = over_ranges.rowsBetween(Window.unboundedPreceding, 0)
+    two_before = [F.lag("range_last", k).over(over_ranges) for k in (1, 2)]
     recent_values = F.array(
-        *[d[f] for d in [F.col("day_last")] + last_three_days for f in ("t1", "t2", "t3")]
+        *[d[f] for d in [F.col("range_last")] + two_before for f in ("t1", "t2", "t3")]
     )
-    cumulative = per_day.select(
+    cumulative = per_range.select(
         *group,
-        "day",
+        "_range",
         F.struct(
-            F.sum("day_sum").over(upto).alias("sum"),
-            F.sum("day_n").over(upto).alias("n"),
+            F.sum("range_sum").over(upto).alias("sum"),
+            F.sum("range_n").over(upto).alias("n"),
             F.filter(recent_values, lambda x: x.isNotNull()).alias("recent"),
         ).alias("upto"),
     )
-    # Every day of the plan takes the running totals of the latest earlier day with completions.
-    days = rows.select(*group, "day").distinct()
-    d, u = days.alias("d"), cumulative.alias("u")
-    same_day = (
+    # Every range of the plan takes the running totals of the latest earlier one with completions.
+    ranges = rows.select(*group, "_range").distinct()
+    d, u = ranges.alias("d"), cumulative.alias("u")
+    same_range = (
         F.col("d.plan_name").eqNullSafe(F.col("u.plan_name"))
         & F.col("d.context").eqNullSafe(F.col("u.context"))
-        & (F.col("d.day") == F.col("u.day"))
+        & (F.col("d._range") == F.col("u._range"))
     )
-    all_days = d.join(u, same_day, "left").select("d.plan_name", "d.context", "d.day", "u.upto")
-    carried = all_days.select(
+    all_ranges = d.join(u, same_range, "left").select("d.plan_name", "d.context", "d._range", "u.upto")
+    carried = all_ranges.select(
         *group,
-        "day",
-        F.last("upto", ignorenulls=True).over(over_days.rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
+        "_range",
+        F.last("upto", ignorenulls=True).over(over_ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("prior"),
     )
-    earlier_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_range = in_range.rowsBetween(Window.unboundedPreceding, -1)
     running = rows.join(recent, "instance_id", "left").select(
         "instance_id",
         *group,
-        "day",
-        F.sum("y").over(earlier_in_day).alias("day_sum_before"),
-        F.count("y").over(earlier_in_day).alias("day_n_before"),
-        F.last("recent", ignorenulls=True).over(earlier_in_day).alias("day_recent"),
+        "_range",
+        F.sum("y").over(earlier_in_range).alias("sum_before"),
+        F.count("y").over(earlier_in_range).alias("n_before"),
+        F.last("recent", ignorenulls=True).over(earlier_in_range).alias("range_recent"),
     )
     r, c = running.alias("r"), carried.alias("c")
     joined = r.join(
         c,
         F.col("r.plan_name").eqNullSafe(F.col("c.plan_name"))
         & F.col("r.context").eqNullSafe(F.col("c.context"))
-        & (F.col("r.day") == F.col("c.day")),
+        & (F.col("r._range") == F.col("c._range")),
         "left",
     )
-    total = F.coalesce(F.col("r.day_sum_before"), F.lit(0.0)) + F.coalesce(F.col("c.prior.sum"), F.lit(0.0))
-    count = F.col("r.day_n_before") + F.coalesce(F.col("c.prior.n"), F.lit(0))
-    day_recent = F.array(F.col("r.day_recent.t1"), F.col("r.day_recent.t2"), F.col("r.day_recent.t3"))
+    total = F.coalesce(F.col("r.sum_before"), F.lit(0.0)) + F.coalesce(F.col("c.prior.sum"), F.lit(0.0))
+    count = F.col("r.n_before") + F.coalesce(F.col("c.prior.n"), F.lit(0))
+    range_recent = F.array(F.col("r.range_recent.t1"), F.col("r.range_recent.t2"), F.col("r.range_recent.t3"))
     prior_recent = F.coalesce(F.col("c.prior.recent"), F.array().cast("array<double>"))
-    latest = F.filter(F.concat(day_recent, prior_recent), lambda x: x.isNotNull())
+    latest = F.filter(F.concat(range_recent, prior_recent), lambda x: x.isNotNull())
     return joined.select(
         F.col("r.instance_id").alias("instance_id"),
         F.when(count > 0, total / count).otherwise(F.lit(-1.0)).alias("history_mean"),
@@ -176,10 +177,25 @@ def train_duration_model(features: DataFrame):
     return Pipeline(stages=stages + [onehot, assembler, regression]).fit(train)
 
 
+def remaining_seconds(prediction: Column, elapsed: Column, misses: list[float]) -> Column:
+    """Seconds still to go, from how far past forecasts missed on the log scale (``misses``, ascending).
+
+    Each miss gives one possible total.  Those already outlasted are ruled out
+    and the middle one of the rest counts.  NULL where none is left: no run
+    has gone on for so long past its forecast.
+    """
+    totals = F.transform(F.lit(misses), lambda miss: F.expm1(prediction + miss))
+    longer = F.filter(totals, lambda total: total > elapsed)
+    return F.round(F.get(longer, F.floor(F.size(longer) / 2).cast("int")) - elapsed, 0).cast("long")
+
+
 def plan_duration_forecast(log: RunLog, as_of) -> DataFrame:
     """Predicted working seconds of running and waiting instances, and the seconds still to go."""
     features = duration_features(log, as_of)
     model = train_duration_model(features)
+    completed = features.filter(F.col("completed") & F.col("total_s").isNotNull())
+    miss = F.log1p(F.col("total_s").cast("double")) - F.col("prediction")
+    misses = model.transform(completed).agg(F.percentile_approx(miss, [k / 200 for k in range(1, 200)])).first()[0]
     pending = features.filter(F.trim("status").isin("R", "W"))
     predicted = F.round(F.expm1(F.col("prediction")), 0).cast("long")
     return model.transform(pending).select(
@@ -190,7 +206,7 @@ def plan_duration_forecast(log: RunLog, as_of) -> DataFrame:
         "first_started_at",
         "elapsed_s",
         predicted.alias("predicted_s"),
-        F.greatest(predicted - F.coalesce(F.col("elapsed_s"), F.lit(0)), F.lit(0)).alias("remaining_s"),
+        remaining_seconds(F.col("prediction"), F.coalesce("elapsed_s", F.lit(0)), misses).alias("remaining_s"),
     )
 
 

@@ -8,7 +8,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from planwatch.operators.anomalies import duration_anomaly_detection
-from planwatch.plans.models import duration_features, risk_features, train_duration_model, train_risk_model
+from planwatch.plans.models import (
+    duration_features,
+    remaining_seconds,
+    risk_features,
+    train_duration_model,
+    train_risk_model,
+)
 from planwatch.sources.run_log import log_from_frames, open_run_log
 
 AS_OF = "2025-12-01 06:00:00"
@@ -41,6 +47,13 @@ def test_duration_forecast_beats_plan_mean_on_later_instances(spark, data_root):
     assert model_err <= naive_err * 1.02, (model_err, naive_err)
 
 
+def test_runs_past_their_forecast_still_have_time_to_go(spark):
+    frame = spark.createDataFrame([(0,), (150,), (300,)], "elapsed long")
+    left = remaining_seconds(F.log1p(F.lit(99.0)), F.col("elapsed"), [-1.0, 0.0, 1.0])
+    # Possible totals: 36, 99 and 271 seconds.
+    assert [r[0] for r in frame.select(left).collect()] == [99, 121, None]
+
+
 def test_failure_risk_beats_past_failure_rates_on_later_attempts(spark, data_root):
     log = open_run_log(spark, str(data_root / "sf0.1"))
     features = risk_features(log, AS_OF).filter("finished").cache()
