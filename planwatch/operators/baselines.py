@@ -42,6 +42,14 @@ GROUP BY l.instance_id, l.session_name, l.session_status
 """
 
 
+def plan_totals(attempts: DataFrame, *group: str) -> DataFrame:
+    """Total working seconds and instances of the attempts stored exactly as 'D', per ``group``."""
+    return attempts.filter(F.col("status") == "D").groupBy(*group).agg(
+        F.sum("total_s").alias("total_sum"),
+        F.count_distinct("instance_id").alias("instances"),
+    )
+
+
 def plan_baseline(log: RunLog) -> DataFrame:
     """Usual working seconds per (plan, context) from all attempts stored exactly as 'D'.
 
@@ -49,12 +57,12 @@ def plan_baseline(log: RunLog) -> DataFrame:
     failed attempts of completed instances count, and an instance with two
     'D' attempts adds its total twice but counts once.  No date limit.
     """
-    done = attempt_rows(log).filter(F.col("status") == "D")
-    agg = done.groupBy("plan_name", "context").agg(
-        F.sum("total_s").alias("total_sum"),
-        F.count_distinct("instance_id").alias("instances"),
-    )
-    return agg.select(
+    return with_plan_means(plan_totals(attempt_rows(log), "plan_name", "context"))
+
+
+def with_plan_means(totals: DataFrame) -> DataFrame:
+    """``plan_totals`` per plan and context with their mean seconds an instance."""
+    return totals.select(
         "plan_name",
         "context",
         "total_sum",
