@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -15,13 +16,13 @@ import xxhash
 from pyspark.sql import functions as F
 
 from planwatch.llm import lattice, language, near_dedup
-from planwatch.llm.chats import format_chats, learn_roles
+from planwatch.llm.chats import RoleModel, format_chats, learn_roles, line_features
 from planwatch.llm.components import components
 from planwatch.llm.decontamination import benchmark_passages, drop_contaminated
 from planwatch.llm.licences import licence_notices
 from planwatch.llm.likelihood import fit_pieces, score_texts
 from planwatch.llm.line_dedup import LINE_REPORT_SQL, drop_repeated_lines, line_report
-from planwatch.llm.mixing import TARGETS_SQL, mix_report, mix_sources
+from planwatch.llm.mixing import TARGETS_SQL, _sized, mix_report, mix_sources, text_quality
 from planwatch.llm.quality import TEXT_COUNTS_SQL, clean_documents, quality_report
 from planwatch.llm.token_counts import TokenCounter, token_counts
 
@@ -127,6 +128,18 @@ def test_mix_targets_equal_sql_and_are_met(docs, in_sql):
     assert found(mix_sources(docs), "doc_id") == found(report.where("taken > 0"), "doc_id")
 
 
+def test_mix_takes_whole_passes_and_then_the_lowest_keys(docs):
+    """The mix against a plain loop over each source's documents in the order of their sampling keys."""
+    told = {row.doc_id: row for row in mix_report(docs).collect()}
+    before: Counter = Counter()
+    for row in _sized(docs, text_quality(F.col("text")), seed=0).orderBy("key", "doc_id").collect():
+        source_size, target = told[row.doc_id].source_size, told[row.doc_id].target
+        passes = int(target // source_size) if source_size else 0
+        once_more = before[row.source] + row.size / 2 < target - passes * source_size
+        before[row.source] += row.size
+        assert told[row.doc_id].taken == row.size * (passes + once_more)
+
+
 def test_mix_spreads_a_source_of_low_quality_and_keeps_rows_without_an_id(spark):
     """Made-up texts full of symbols, with null and repeated ids."""
     rows = [(None if i % 3 else i % 30, f"{i} # $ %% word {'w ' * (i % 7)}", "a" if i % 5 else "b") for i in range(2000)]
@@ -201,6 +214,38 @@ def test_benchmark_passages(spark, docs):
     assert found(in_blocks, "doc_id", "item_id") == [(1, 7), (2, 7)]
 
 
+def weighted_similarity(a: list[tuple], b: list[tuple]) -> float:
+    shared = (Counter(a) & Counter(b)).total()
+    return shared / (len(a) + len(b) - shared)
+
+
+def test_benchmark_passages_equal_exact_windows(spark):
+    """Made-up items with up to three words changed, against the exact similarity of every window."""
+    rng = random.Random(5)
+    plain = [prose(200 + i, rng.randint(50, 130)).replace(".", "").lower().split() for i in range(12)]
+    texts = []
+    for i in range(60):
+        passage = list(plain[i % 12])
+        for at in rng.sample(range(len(passage)), i % 4):
+            passage[at] = f"changed{i}"
+        around = prose(300 + i, 90).replace(".", "").lower().split()
+        texts.append(around[:40] + passage[rng.randint(0, 6) :] + around[40:])
+
+    def runs(words: list[str]) -> list[tuple]:
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    exact = {}
+    for (i, text), (k, item) in itertools.product(enumerate(map(runs, texts)), enumerate(map(runs, plain))):
+        if set(text) & set(item):
+            exact[i, k] = max(weighted_similarity(text[at : at + len(item)], item) for at in range(len(text) - len(item) + 1))
+    docs, items = (spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", plain)))
+    got = {(row.doc_id, row.item_id): row.similarity for row in benchmark_passages(docs, items).collect()}
+    due = {pair for pair, similarity in exact.items() if similarity >= 0.8}
+    assert 20 < len(due) < len(exact)
+    assert set(got) <= due and len(got) >= 0.98 * len(due)
+    assert all(similarity == pytest.approx(exact[pair]) for pair, similarity in got.items())
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = language.learn_languages(docs.where("doc_id % 2 = 0"), texts_per_language=50)
@@ -217,6 +262,36 @@ def test_language_of_few_texts_with_many_copies(spark):
     assert np.array_equal(few.runs, many.runs) and np.allclose(few.table, many.table)
 
 
+def brute_code_length(learnt: list[bytes], text: bytes) -> float:
+    """Bits for a text, byte by byte: the longest known context first, an escape for each that never had the byte."""
+    follow: dict[bytes, Counter] = {}
+    for known in (b"\n\n\n" + x for x in learnt):
+        for i, order in itertools.product(range(3, len(known)), range(4)):
+            follow.setdefault(known[i - order : i], Counter())[known[i]] += 1
+    bits, padded = 0.0, b"\n\n\n" + text
+    for i in range(3, len(padded)):
+        for order in (3, 2, 1, 0):
+            seen = follow.get(padded[i - order : i])
+            if seen:
+                everything = seen.total() + len(seen)
+                if padded[i] in seen:
+                    bits -= math.log2(seen[padded[i]] / everything)
+                    break
+                bits -= math.log2(len(seen) / everything)
+        else:
+            bits += 8
+    return bits
+
+
+def test_language_code_lengths_equal_plain_coding():
+    learnt = [b"the cat sat on the mat", "là où ça".encode(), b"a", b"the then"]
+    starts = np.cumsum([0, *map(len, learnt[:-1])])
+    runs, times = np.unique(language.byte_runs(b"".join(learnt), starts), return_counts=True)
+    model = language.LanguageModel({"xx": (runs, times)})
+    for text in (b"the cat", b"zebra the", "où là?".encode(), b"t", b"\n\n", b"mat on cat sat the then a"):
+        assert model.code_lengths(text, np.zeros(1, np.int64))[0, 0] == pytest.approx(brute_code_length(learnt, text))
+
+
 def test_language_code_lengths_do_not_depend_on_neighbours(spark, docs):
     model = language.learn_languages(docs)
     alone = model.code_lengths(b"kalo mi.", np.zeros(1, np.int64))
@@ -344,6 +419,24 @@ def test_many_and_deeply_indented_licence_notices(spark):
     assert found(notices, "doc_id", "paragraph", "family") == [(1, i, "MIT") for i in range(2000)] + [(2, 0, "BSD")]
 
 
+def test_roles_lie_on_the_most_probable_path():
+    """The path through a short made-up transcript against all paths."""
+    told = [
+        ("User: Where is it?\nAssistant: Over there.\nBehind the house.", ["+user", "+assistant", "assistant"]),
+        ("User: I have a list.\nIt is long.\n\nAssistant: Show me.", ["+user", "user", "user", "+assistant"]),
+    ]
+    model = RoleModel(told)
+    for text in ("User: A list?\nYes.\nAssistant: Good.\n\nWhere is it?", "No marker here?\nOver there.\n\nAssistant: Good."):
+        lines = text.split("\n")
+        shown = [sum(model.shown.get(f, model.unseen) for f in features) for features in line_features(lines)]
+
+        def score(path: tuple[int, ...], shown=shown) -> float:
+            return model.first[path[0]] + sum(model.follow[a, b] for a, b in itertools.pairwise(path)) + sum(x[i] for x, i in zip(shown, path, strict=True))
+
+        best = max(itertools.product(range(len(model.states)), repeat=len(lines)), key=score)
+        assert score(tuple(map(model.states.index, model.path(lines)))) == pytest.approx(score(best))
+
+
 def test_chats_recover_roles_without_markers(spark):
     """Made-up chat turns; in every fourth conversation the second marker is missing."""
     rows = []
