@@ -59,3 +59,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name", ["step_retry_report", "instance_steps", "pending_steps"])
+def test_steps_are_not_sent_to_every_executor(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
+    assert "SortMergeJoin LeftOuter" in plan
+    assert "BroadcastHashJoin LeftOuter" not in plan
+
+
+def test_links_are_not_sent_to_every_executor(spark, data_root):
+    assert "BroadcastHashJoin" not in _plan(jobs.step_retry_report(spark, str(data_root / "sf0.001")))
