@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from planwatch import jobs
+from planwatch.sources import run_log
 
 BATCH_JOBS = [
     "instance_summary", "recent_plan_status", "restart_gaps", "attempt_paths", "step_sessions", "running_sessions",
@@ -70,3 +72,14 @@ def test_steps_are_not_sent_to_every_executor(spark, data_root, name):
 
 def test_links_are_not_sent_to_every_executor(spark, data_root):
     assert "BroadcastHashJoin" not in _plan(jobs.step_retry_report(spark, str(data_root / "sf0.001")))
+
+
+def test_status_codes_are_counted_in_parts(spark, data_root, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    whole = sorted(map(str, jobs.status_code_audit(spark, folder).collect()))
+    monkeypatch.setattr(run_log, "ROWS_PER_PART", 50)
+    audit = jobs.status_code_audit(spark, folder)
+    assert sorted(map(str, audit.collect())) == whole
+    for name, key in (("runs", "instance_id"), ("sessions", "session_id"), ("step_logs", "instance_id")):
+        parts = spark.read.parquet(f"{folder}/{name}.parquet").count() // 50 + 1
+        assert re.search(rf"hashpartitioning\({key}#\d+L?, {parts}\), REPARTITION_BY_NUM", _plan(audit))
