@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from planwatch.functions.labels import floor_minute, time_label
 from planwatch.operators.activity import step_sessions
 from planwatch.operators.attempts import instance_summary
-from planwatch.operators.baselines import step_baseline, step_minutes
+from planwatch.operators.baselines import job_history, step_baseline, step_minutes
 from planwatch.operators.selection import filter_scope, slow_steps, started_on
 from planwatch.operators.steps import instance_steps
-from planwatch.scratch import cut_lineage
-from planwatch.sources.run_log import RunLog
+from planwatch.scratch import cut_lineage, stored
+from planwatch.sources.run_log import RunLog, parts_for, sorted_side
 
 REPORT_COLUMNS = [
     "context",
@@ -41,6 +41,9 @@ REPORT_COLUMNS = [
     "baseline_min",
 ]
 
+# What the report needs of a step link.
+_LINK_COLUMNS = ["instance_id", "step_id", "session_name", "context", "session_status", "began_at", "duration_s"]
+
 # The columns over which repeated rows count once.
 _DISTINCT_COLUMNS = [
     "instance_id",
@@ -74,6 +77,17 @@ def run_steps(chosen: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
+def _join_in_instance(rows: DataFrame, other: DataFrame, column: str, how: str = "inner") -> DataFrame:
+    """Joins ``other`` on the instance and ``column``, where the rows of an instance lie.
+
+    Equality in ``column`` is stated as a range.  As a second key it would make
+    Spark move all rows again for each join; an instance has few to compare.
+    """
+    named = other.withColumnsRenamed({"instance_id": "_instance", column: "_same"})
+    same = (F.col("instance_id") == F.col("_instance")) & F.col(column).between(F.col("_same"), F.col("_same"))
+    return rows.join(sorted_side(named), same, how).drop("_instance", "_same")
+
+
 def attach_step_timings(rows: DataFrame, links: DataFrame, minutes: DataFrame) -> DataFrame:
     """Pairs every timed session of a step with every completed-minutes row of the step (or NULL).
 
@@ -81,22 +95,19 @@ def attach_step_timings(rows: DataFrame, links: DataFrame, minutes: DataFrame) -
     shown with its retry's minutes, as the original report does.
     """
     timed = links.filter(F.col("duration_s").isNotNull()).select("instance_id", "step_id", "began_at", "duration_s")
-    return rows.join(timed, ["instance_id", "step_id"]).join(
-        minutes.select("instance_id", "step_id", "step_min"), ["instance_id", "step_id"], "left"
-    )
+    completed = minutes.select("instance_id", "step_id", "step_min")
+    return _join_in_instance(_join_in_instance(rows, timed, "step_id"), completed, "step_id", "left")
 
 
 def attach_step_baseline(rows: DataFrame, baseline: DataFrame) -> DataFrame:
     """Adds each done-or-running baseline of the instance whose job name equals the step name; no match, no row."""
-    return rows.join(
-        baseline.select(
-            "instance_id",
-            F.col("session_name").alias("step_name"),
-            F.col("session_status").alias("baseline_status"),
-            "baseline_min",
-        ),
-        ["instance_id", "step_name"],
+    usual = baseline.select(
+        "instance_id",
+        F.col("session_name").alias("step_name"),
+        F.col("session_status").alias("baseline_status"),
+        "baseline_min",
     )
+    return _join_in_instance(rows, usual, "step_name")
 
 
 def distinct_step_rows(rows: DataFrame) -> DataFrame:
@@ -127,16 +138,24 @@ def step_rows(log: RunLog, chosen: DataFrame, plans: Iterable[str] | None = None
     """Distinct report rows (with ids and a sortable start) for the instances in ``chosen``.
 
     ``every_instance`` says that ``chosen`` holds all instances, so links need
-    no narrowing to them.
+    no narrowing to them.  All joins then take place where the rows of an
+    instance lie together, so that each input moves once and the growing rows
+    don't; the job history is stored first, which tells Spark how small it is.
     """
+    history = None
     if every_instance:
-        links = cut_lineage(step_sessions(log))
+        links = stored(step_sessions(log, columns=_LINK_COLUMNS), "step-links")
+        history = stored(job_history(log), "job-history")
+        parts = parts_for(links)
+        links, chosen = (rows.repartition(parts, "instance_id") for rows in (links, chosen))
+        for name in ("instances", "steps"):
+            log = log.with_table(name, log.table(name).repartition(parts, "instance_id"))
     else:
         chosen = cut_lineage(chosen)
         links = cut_lineage(step_sessions(log, instances=chosen))
     rows = run_steps(chosen, filter_scope(instance_steps(log), plans=plans))
     rows = attach_step_timings(rows, links, step_minutes(log, links))
-    return distinct_step_rows(attach_step_baseline(rows, step_baseline(log, links)))
+    return distinct_step_rows(attach_step_baseline(rows, step_baseline(log, links, history)))
 
 
 def sort_steps(rows: DataFrame, compat: bool = False) -> DataFrame:

@@ -74,6 +74,13 @@ def test_links_are_not_sent_to_every_executor(spark, data_root):
     assert "BroadcastHashJoin" not in _plan(jobs.step_retry_report(spark, str(data_root / "sf0.001")))
 
 
+def test_step_history_moves_its_rows_once(spark, data_root):
+    plan = _plan(jobs.step_history_report(spark, str(data_root / "sf0.001")))
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert exchanges
+    assert not [line for line in exchanges if "step_id" in line or "step_name" in line]
+
+
 def test_status_codes_are_counted_in_parts(spark, data_root, monkeypatch):
     folder = str(data_root / "sf0.001")
     whole = sorted(map(str, jobs.status_code_audit(spark, folder).collect()))
