@@ -31,6 +31,7 @@ from planwatch.functions.labels import seconds_between
 from planwatch.operators.activity import step_sessions
 from planwatch.operators.attempts import attempt_rows, clock, instance_summary
 from planwatch.operators.ordering import in_ranges
+from planwatch.scratch import stored
 from planwatch.sources.run_log import RunLog
 
 LAGS = 3
@@ -235,7 +236,8 @@ def attempt_moments(log: RunLog, as_of) -> DataFrame:
 def risk_features(log: RunLog, as_of) -> DataFrame:
     """One row per attempt of :func:`attempt_moments` with what was known of it at its moment."""
     moments = attempt_moments(log, as_of)
-    sessions = step_sessions(log).select("instance_id", "session_id", "session_status", "began_at", "updated_at").distinct()
+    columns = ["instance_id", "session_id", "session_status", "began_at", "updated_at"]
+    sessions = step_sessions(log, columns=columns).repartition("instance_id").distinct()
     key = ["instance_id", "attempt"]
     failed = (F.col("session_status") == "E") & (F.col("updated_at") <= F.col("known_at"))
     seen = (
@@ -270,7 +272,8 @@ def train_risk_model(features: DataFrame):
 
 def failure_risk_model(log: RunLog, as_of) -> DataFrame:
     """Chance that the running attempt of each running instance ends in error, from what is known at the clock."""
-    features = risk_features(log, as_of)
+    # Stored, since fitting passes over the features many times.
+    features = stored(risk_features(log, as_of).drop("started_at", "known_at"), "risk-features")
     model = train_risk_model(features)
     return model.transform(features.filter("NOT finished")).select(
         "instance_id",

@@ -81,6 +81,11 @@ def test_step_history_moves_its_rows_once(spark, data_root):
     assert not [line for line in exchanges if "step_id" in line or "step_name" in line]
 
 
+def test_failure_risk_is_learned_from_stored_features(spark, data_root):
+    files = jobs.failure_risk_model(spark, str(data_root / "sf0.01")).inputFiles()
+    assert files and all("risk-features" in name for name in files)
+
+
 def test_status_codes_are_counted_in_parts(spark, data_root, monkeypatch):
     folder = str(data_root / "sf0.001")
     whole = sorted(map(str, jobs.status_code_audit(spark, folder).collect()))
